@@ -160,3 +160,92 @@ def group_mobility_rate(traj: DataFrame, groups: DataFrame, group_col: str = "qu
 def _check_window(start_hour: int, end_hour: int) -> None:
     if not 0 <= start_hour <= end_hour <= HOURS - 1:
         raise ValueError(f"need 0 <= start_hour <= end_hour <= 23, got ({start_hour}, {end_hour})")
+
+
+# Reference statements in DuckDB SQL (tests).  FLOWS_CTES extends the ping, group and
+# trajectory CTEs with every window's endpoints (a full window grid) and the movers.
+FLOWS_CTES = """,
+grouped AS (
+  SELECT t.month, t.day, t.device_id, t.slots, g.quartile AS grp
+  FROM trajectories t JOIN groups g USING (month, device_id)),
+window_grid AS (
+  SELECT CAST(s AS INTEGER) AS start_hour, CAST(e AS INTEGER) AS end_hour
+  FROM range(24) a(s) JOIN range(24) b(e) ON e >= s),
+ends AS (
+  SELECT w.start_hour, w.end_hour, g.month, g.day, g.device_id, g.grp,
+         g.slots[w.start_hour + 1].lat AS lat_o, g.slots[w.start_hour + 1].lon AS lon_o,
+         g.slots[w.end_hour + 2].lat AS lat_d, g.slots[w.end_hour + 2].lon AS lon_d
+  FROM grouped g JOIN window_grid w ON TRUE),
+movers AS (
+  SELECT * FROM ends
+  WHERE (lat_o <> lat_d OR lon_o <> lon_d)
+    AND lat_o > -33.96 AND lat_o < -33.2 AND lon_o > -71.0 AND lon_o < -70.3
+    AND lat_d > -33.96 AND lat_d < -33.2 AND lon_d > -71.0 AND lon_d < -70.3)
+"""
+
+# Tails completing a WITH clause that ends with FLOWS_CTES.
+ONE_WINDOW_FLOWS_TAIL = """
+SELECT start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+FROM movers WHERE start_hour = 6 AND end_hour = 14 GROUP BY ALL"""
+
+ONE_WINDOW_ENDPOINTS_TAIL = """
+SELECT day, device_id, grp, lat_o, lon_o, lat_d, lon_d FROM ends WHERE start_hour = 6 AND end_hour = 14"""
+
+ONE_WINDOW_MOVERS_TAIL = """
+SELECT day, device_id, grp, lat_o, lon_o, lat_d, lon_d FROM movers WHERE start_hour = 6 AND end_hour = 14"""
+
+ALL_WINDOW_MOVERS_TAIL = """
+SELECT start_hour, end_hour, day, device_id, grp, lat_o, lon_o, lat_d, lon_d FROM movers"""
+
+STUDY_FLOWS_TAIL = """
+SELECT start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count FROM movers GROUP BY ALL"""
+
+DAILY_FLOWS_TAIL = """
+SELECT month, day, start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+FROM movers GROUP BY ALL"""
+
+MONTHLY_FLOWS_TAIL = """
+SELECT month, start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+FROM movers GROUP BY ALL"""
+
+ROLLUP_FLOWS_TAIL = """
+SELECT 'month' AS level, month, start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+FROM movers GROUP BY ALL
+UNION ALL
+SELECT 'study' AS level, CAST(NULL AS INTEGER) AS month, start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp,
+       count(grp) AS flow_count
+FROM movers GROUP BY ALL"""
+
+DISTINCT_DEVICE_FLOWS_TAIL = """
+SELECT start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, count(DISTINCT device_id) AS devices,
+       count(DISTINCT {'d': day, 'i': device_id}) AS device_days
+FROM movers GROUP BY ALL"""
+
+GROUP_MOBILITY_RATE_TAIL = """,
+days AS (SELECT grp, count(*) AS device_days FROM grouped WHERE grp IS NOT NULL GROUP BY grp),
+moved AS (SELECT start_hour, end_hour, grp, count(*) AS movers FROM movers WHERE grp IS NOT NULL GROUP BY ALL)
+SELECT w.start_hour, w.end_hour, d.grp, d.device_days, coalesce(m.movers, 0) AS movers,
+       coalesce(m.movers, 0) / d.device_days AS rate
+FROM window_grid w JOIN days d ON TRUE
+LEFT JOIN moved m ON m.start_hour = w.start_hour AND m.end_hour = w.end_hour AND m.grp = d.grp"""
+
+
+def _flows_sql(tail: str, day_type: str = "week") -> str:
+    from mobiflow.operators.groups import GROUPS_CTES
+    from mobiflow.operators.pings import PINGS_CTES
+    from mobiflow.operators.trajectories import TRAJECTORIES_CTES
+    pings = PINGS_CTES.replace("c.day_type = 'week'", f"c.day_type = '{day_type}'")
+    return "WITH " + pings + "," + GROUPS_CTES + TRAJECTORIES_CTES + FLOWS_CTES + tail
+
+
+ONE_WINDOW_FLOWS_SQL = _flows_sql(ONE_WINDOW_FLOWS_TAIL)
+ONE_WINDOW_ENDPOINTS_SQL = _flows_sql(ONE_WINDOW_ENDPOINTS_TAIL)
+ONE_WINDOW_MOVERS_SQL = _flows_sql(ONE_WINDOW_MOVERS_TAIL)
+ALL_WINDOW_MOVERS_SQL = _flows_sql(ALL_WINDOW_MOVERS_TAIL)
+STUDY_FLOWS_SQL = _flows_sql(STUDY_FLOWS_TAIL)
+WEEKEND_STUDY_FLOWS_SQL = _flows_sql(STUDY_FLOWS_TAIL, "weekend")
+DAILY_FLOWS_SQL = _flows_sql(DAILY_FLOWS_TAIL)
+MONTHLY_FLOWS_SQL = _flows_sql(MONTHLY_FLOWS_TAIL)
+ROLLUP_FLOWS_SQL = _flows_sql(ROLLUP_FLOWS_TAIL)
+DISTINCT_DEVICE_FLOWS_SQL = _flows_sql(DISTINCT_DEVICE_FLOWS_TAIL)
+GROUP_MOBILITY_RATE_SQL = _flows_sql(GROUP_MOBILITY_RATE_TAIL)

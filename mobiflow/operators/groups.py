@@ -101,3 +101,36 @@ def approx_device_groups(residences: DataFrame, scores: DataFrame, accuracy: int
     return (scored.join(F.broadcast(breaks), "month")
             .select("month", "device_id", "score",
                     group_of(F.col("score"), F.col("quartile_breaks")).alias("quartile")))
+
+
+# Reference statements in DuckDB SQL over tables registered under their own names (tests).
+
+# Common table expressions: scored homes and monthly quartile and quintile groups.
+GROUPS_CTES = """
+scored AS (
+  SELECT r.month, r.ID AS device_id, a.valor AS score
+  FROM residences r JOIN antenna_scores a ON a.id = r.home
+  WHERE r.home IS NOT NULL AND r.home <> -1),
+brk AS (
+  SELECT month, quantile_cont(score, [0.25, 0.5, 0.75]) AS q4, quantile_cont(score, [0.2, 0.4, 0.6, 0.8]) AS q5,
+         count(*) AS n FROM scored WHERE score IS NOT NULL GROUP BY month),
+groups AS (
+  SELECT s.month, s.device_id, s.score,
+         CAST(CASE WHEN s.score IS NOT NULL THEN 1 + len(list_filter(b.q4, lambda x: x < s.score)) END AS INTEGER)
+           AS quartile,
+         CAST(CASE WHEN s.score IS NOT NULL THEN 1 + len(list_filter(b.q5, lambda x: x < s.score)) END AS INTEGER)
+           AS quintile
+  FROM scored s LEFT JOIN brk b USING (month))
+"""
+
+# Monthly device groups.
+DEVICE_GROUPS_SQL = "WITH " + GROUPS_CTES + "SELECT * FROM groups"
+
+# Scores of known homes.
+HOME_SCORES_SQL = "WITH " + GROUPS_CTES + "SELECT * FROM scored"
+
+# Monthly cut points, one row per (month, k, j).
+QUANTILE_BREAKS_SQL = "WITH " + GROUPS_CTES + """
+SELECT month, 4 AS k, CAST(j AS INTEGER) AS j, q4[j] AS brk, n AS n_scores FROM brk, range(1, 4) t(j)
+UNION ALL
+SELECT month, 5 AS k, CAST(j AS INTEGER) AS j, q5[j] AS brk, n AS n_scores FROM brk, range(1, 5) t(j)"""

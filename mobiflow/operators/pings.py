@@ -85,3 +85,73 @@ def last_ping_per_hour(pings: DataFrame) -> DataFrame:
     return (pings.groupBy("day", "device_id", "hour")
             .agg(F.max_by(F.struct("lat", "lon"), order).alias("pos"))
             .select("day", "device_id", "hour", "pos.lat", "pos.lon"))
+
+
+# Reference statements in DuckDB SQL over tables registered under their own names.
+# They restate what the operators above return, by other means, and serve as tests.
+
+# Common table expressions: weekday study-day pings ('week' may be replaced by 'weekend').
+PINGS_CTES = r"""
+cal AS (SELECT day_code, month, study_date, day_type FROM study_calendar),
+raw_lines AS (
+  SELECT e.*, regexp_extract(e.src_file, 'new_geo_data_([0-9]{4})', 1) AS day_code
+  FROM xdr_events e WHERE e.fecha IS DISTINCT FROM 'fecha'),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(hora, '[0-9]{1,6}') AND regexp_full_match(fecha, '[0-9]{6}')
+                      AND substr(lpad(hora, 6, '0'), 5, 2) < '60'
+                 THEN try_strptime(fecha || lpad(hora, 6, '0'), '%y%m%d%H%M%S') END AS ts
+  FROM raw_lines),
+pings AS (
+  SELECT c.month, c.study_date AS day, m.device_id, t.ts, t.src_file, t.line_no,
+         CAST(hour(t.ts) AS INTEGER) AS hour, t.lat, t.lon
+  FROM timed t
+  JOIN cal c ON c.day_code = t.day_code AND c.day_type = 'week'
+  JOIN device_ids m ON m.old_device_id_str = t.device_id_str
+  WHERE t.ts IS NOT NULL)
+"""
+
+# Weekday pings.
+STUDY_PINGS_SQL = "WITH " + PINGS_CTES + "SELECT * FROM pings"
+
+# Every valid non-header line with its file day.
+PARSED_EVENTS_SQL = "WITH " + PINGS_CTES + r"""
+SELECT src_file, line_no,
+       make_date(2015, CAST(substr(day_code, 1, 2) AS INTEGER), CAST(substr(day_code, 3, 2) AS INTEGER)) AS file_day,
+       ts, device_id_str AS device_key, lat, lon
+FROM timed WHERE ts IS NOT NULL"""
+
+# Lines whose date-time cannot be parsed, with the first failing reason.
+BAD_EVENTS_SQL = r"""
+WITH l AS (SELECT src_file, line_no, fecha, hora FROM xdr_events WHERE fecha IS DISTINCT FROM 'fecha'),
+r AS (
+  SELECT *, CASE
+    WHEN hora IS NULL OR hora = '' THEN 'missing_time'
+    WHEN NOT regexp_full_match(hora, '[0-9]{1,6}') THEN 'bad_time'
+    WHEN fecha IS NULL OR NOT regexp_full_match(fecha, '[0-9]{6}')
+         OR try_strptime(fecha, '%y%m%d') IS NULL THEN 'bad_date'
+    WHEN substr(lpad(hora, 6, '0'), 5, 2) >= '60'
+         OR try_strptime(fecha || lpad(hora, 6, '0'), '%y%m%d%H%M%S') IS NULL THEN 'invalid_time'
+  END AS reason FROM l)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+# Event time and hour of every valid non-header line.
+EVENT_TIME_SQL = "WITH " + PINGS_CTES + """
+SELECT src_file, line_no, ts, CAST(hour(ts) AS INTEGER) AS hour FROM timed WHERE ts IS NOT NULL"""
+
+# Lines (headers included) of weekday study files, with month and date.
+STUDY_DAY_LINES_SQL = r"""
+SELECT e.src_file, e.line_no, c.month, c.study_date
+FROM xdr_events e JOIN study_calendar c
+  ON c.day_code = regexp_extract(e.src_file, 'new_geo_data_([0-9]{4})', 1) AND c.day_type = 'week'"""
+
+# Non-header lines with their integer device ids.
+REMAPPED_LINES_SQL = """
+SELECT e.src_file, e.line_no, m.device_id
+FROM xdr_events e JOIN device_ids m ON m.old_device_id_str = e.device_id_str
+WHERE e.fecha IS DISTINCT FROM 'fecha'"""
+
+# Last ping of each device-day-hour.
+LAST_PING_PER_HOUR_SQL = "WITH " + PINGS_CTES + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day, device_id, hour
+                                        ORDER BY ts DESC, src_file DESC, line_no DESC) AS rn FROM pings)
+SELECT day, device_id, hour, lat, lon FROM ranked WHERE rn = 1"""

@@ -172,3 +172,122 @@ def out_of_bounds_share(pings: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Da
         F.count(F.lit(1)).alias("pings"), F.sum(no_pos.cast("long")).alias("no_position"),
         F.sum(outside.cast("long")).alias("outside"))
     return out.withColumn("share_outside", F.try_divide(F.col("outside"), F.col("pings")))
+
+
+# Reference statements in DuckDB SQL over tables registered under their own names (tests).
+
+DUPLICATE_EVENTS_SQL = """
+SELECT device_id_str, fecha, hora, count(*) AS copies,
+       min({'f': src_file, 'l': line_no}).f AS first_file, min({'f': src_file, 'l': line_no}).l AS first_line
+FROM xdr_events WHERE fecha IS DISTINCT FROM 'fecha'
+GROUP BY fecha, hora, duracion, device_id_str, rinhead, rintail, custom_tower, lat, lon, minvu
+HAVING count(*) >= 2"""
+
+UNMAPPED_DEVICES_SQL = r"""
+SELECT e.device_id_str, count(*) AS lines,
+       count(DISTINCT regexp_extract(e.src_file, 'new_geo_data_([0-9]{4})', 1)) AS days
+FROM xdr_events e
+WHERE e.fecha IS DISTINCT FROM 'fecha'
+  AND NOT EXISTS (SELECT 1 FROM device_ids m WHERE m.old_device_id_str = e.device_id_str)
+GROUP BY e.device_id_str"""
+
+DUPLICATE_DEVICE_KEYS_SQL = """
+SELECT old_device_id_str AS device_key, count(*) AS n_ids, min(device_id) AS min_id, max(device_id) AS max_id
+FROM device_ids GROUP BY 1 HAVING count(*) >= 2"""
+
+RESIDENCE_CONFLICTS_SQL = """
+SELECT ID, month, count(*) AS rows, count(DISTINCT coalesce(CAST(home AS VARCHAR), 'null')) AS homes,
+       min(home) AS min_home, max(home) AS max_home
+FROM residences GROUP BY ID, month HAVING count(*) >= 2"""
+
+HOMES_WITHOUT_SCORE_SQL = """
+SELECT r.month, r.home, CASE WHEN a.id IS NULL THEN 'no_row' ELSE 'null_score' END AS reason,
+       count(DISTINCT r.ID) AS devices
+FROM residences r LEFT JOIN antenna_scores a ON a.id = r.home
+WHERE r.home IS NOT NULL AND r.home <> -1 AND (a.id IS NULL OR a.valor IS NULL)
+GROUP BY ALL"""
+
+HEAVY_DEVICES_SQL = r"""
+SELECT regexp_extract(src_file, 'new_geo_data_([0-9]{4})', 1) AS day_code, device_id_str, count(*) AS lines,
+       count(*) - count(DISTINCT {'f': fecha, 'h': hora}) AS same_second
+FROM xdr_events WHERE fecha IS DISTINCT FROM 'fecha'
+GROUP BY ALL HAVING count(*) > 1000"""
+
+GROUP_SIZES_TAIL = """
+SELECT month, 'quartile' AS scheme, quartile AS grp, count(*) AS rows, min(score) AS min_score,
+       max(score) AS max_score FROM groups GROUP BY ALL
+UNION ALL
+SELECT month, 'quintile' AS scheme, quintile AS grp, count(*) AS rows, min(score) AS min_score,
+       max(score) AS max_score FROM groups GROUP BY ALL"""
+
+GROUP_CHURN_TAIL = """,
+single AS (SELECT month, device_id, min(quartile) AS q FROM groups GROUP BY ALL
+           HAVING count(*) = 1 AND min(quartile) IS NOT NULL),
+months AS (SELECT DISTINCT month FROM study_calendar),
+steps AS (SELECT a.month AS month_from, min(b.month) AS month_to FROM months a JOIN months b ON b.month > a.month
+          GROUP BY a.month)
+SELECT s.month_from, s.month_to, x.q AS quartile_from, y.q AS quartile_to, count(*) AS devices
+FROM steps s JOIN single x ON x.month = s.month_from JOIN single y ON y.month = s.month_to AND y.device_id = x.device_id
+GROUP BY ALL"""
+
+LATE_EVENTS_TAIL = """,
+parsed AS (
+  SELECT make_date(2015, CAST(substr(day_code, 1, 2) AS INTEGER), CAST(substr(day_code, 3, 2) AS INTEGER)) AS file_day,
+         CAST(ts AS DATE) AS event_day, device_id_str FROM timed WHERE ts IS NOT NULL)
+SELECT file_day, event_day, count(*) AS lines, count(DISTINCT device_id_str) AS devices
+FROM parsed WHERE event_day <> file_day GROUP BY ALL"""
+
+OUT_OF_BOUNDS_TAIL = """,
+flags AS (
+  SELECT day, lat IS NULL OR lon IS NULL AS no_pos,
+         lat IS NOT NULL AND lon IS NOT NULL
+           AND NOT (lat > -33.96 AND lat < -33.2 AND lon > -71.0 AND lon < -70.3) AS outside
+  FROM pings)
+SELECT day, count(*) AS pings, count(*) FILTER (WHERE no_pos) AS no_position,
+       count(*) FILTER (WHERE outside) AS outside,
+       count(*) FILTER (WHERE outside) / count(*) AS share_outside
+FROM flags GROUP BY day"""
+
+ANTENNA_HOURLY_LOAD_TAIL = """
+SELECT day, hour, lat, lon, count(*) AS pings, count(DISTINCT device_id) AS devices
+FROM pings WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL"""
+
+SCHEMA_VALIDATION_TAIL = """,
+bad AS (SELECT count(*) AS n FROM timed WHERE ts IS NULL)
+SELECT 'xdr_events' AS table_name, 'header_line' AS rule,
+       (SELECT count(*) FROM xdr_events WHERE fecha = 'fecha') AS violations
+UNION ALL SELECT 'xdr_events', 'bad_time', (SELECT n FROM bad)
+UNION ALL SELECT 'xdr_events', 'null_position',
+       (SELECT count(*) FROM xdr_events WHERE fecha IS DISTINCT FROM 'fecha' AND (lat IS NULL OR lon IS NULL))
+UNION ALL SELECT 'device_ids', 'duplicate_key',
+       (SELECT count(*) - count(DISTINCT old_device_id_str) FROM device_ids)
+UNION ALL SELECT 'residences', 'unknown_home', (SELECT count(*) FROM residences WHERE home = -1)
+UNION ALL SELECT 'residences', 'null_home', (SELECT count(*) FROM residences WHERE home IS NULL)
+UNION ALL SELECT 'residences', 'repeated_pair',
+       (SELECT count(*) - count(DISTINCT {'i': ID, 'm': month}) FROM residences)
+UNION ALL SELECT 'antenna_scores', 'null_score', (SELECT count(*) FROM antenna_scores WHERE valor IS NULL)"""
+
+
+def _with(ctes: str, tail: str) -> str:
+    return "WITH " + ctes + tail
+
+
+def _pings_ctes(all_days: bool = False) -> str:
+    from mobiflow.operators.pings import PINGS_CTES
+    return PINGS_CTES.replace("AND c.day_type = 'week'", "") if all_days else PINGS_CTES
+
+
+def _groups_ctes() -> str:
+    from mobiflow.operators.groups import GROUPS_CTES
+    return GROUPS_CTES
+
+
+GROUP_SIZES_SQL = _with(_groups_ctes(), GROUP_SIZES_TAIL)
+GROUP_CHURN_SQL = _with(_groups_ctes(), GROUP_CHURN_TAIL)
+LATE_EVENTS_SQL = _with(_pings_ctes(), LATE_EVENTS_TAIL)
+OUT_OF_BOUNDS_SQL = _with(_pings_ctes(), OUT_OF_BOUNDS_TAIL)
+ANTENNA_HOURLY_LOAD_SQL = _with(_pings_ctes(), ANTENNA_HOURLY_LOAD_TAIL)
+SCHEMA_VALIDATION_SQL = _with(_pings_ctes(), SCHEMA_VALIDATION_TAIL)
+HOURLY_ACTIVE_DEVICES_SQL = _with(_pings_ctes(all_days=True), """
+SELECT p.day, p.hour, c.day_type, count(DISTINCT p.device_id) AS devices, count(*) AS pings
+FROM pings p JOIN cal c ON c.study_date = p.day GROUP BY ALL""")

@@ -75,3 +75,55 @@ def trajectory_coverage(pings: DataFrame) -> DataFrame:
     """How many device-days of each study day were observed in 1..24 distinct hours."""
     per_day = pings.groupBy("day", "device_id").agg(F.count_distinct("hour").cast("int").alias("observed"))
     return per_day.groupBy("day", "observed").agg(F.count(F.lit(1)).alias("device_days"))
+
+
+# Reference statements in DuckDB SQL (tests); they extend the ping CTEs of the pings module.
+
+# Common table expression: slots from an hour grid, last ping with hour <= h, else the first ping.
+TRAJECTORIES_CTES = """,
+hour_grid AS (SELECT CAST(h AS INTEGER) AS h FROM range(25) t(h)),
+slot_rows AS (
+  SELECT p.month, p.day, p.device_id, g.h,
+         arg_max({'lat': p.lat, 'lon': p.lon}, {'ts': p.ts, 'f': p.src_file, 'l': p.line_no})
+           FILTER (WHERE p.hour <= g.h) AS last_pos,
+         arg_min({'lat': p.lat, 'lon': p.lon}, {'ts': p.ts, 'f': p.src_file, 'l': p.line_no}) AS first_pos
+  FROM pings p JOIN hour_grid g ON TRUE
+  GROUP BY p.month, p.day, p.device_id, g.h),
+trajectories AS (
+  SELECT month, day, device_id, list(coalesce(last_pos, first_pos) ORDER BY h) AS slots
+  FROM slot_rows GROUP BY month, day, device_id)
+"""
+
+# Per device-day: distinct hours with a ping, counted per day and value.
+TRAJECTORY_COVERAGE_SQL_TAIL = """,
+obs AS (SELECT day, device_id, CAST(count(DISTINCT hour) AS INTEGER) AS observed FROM pings GROUP BY ALL)
+SELECT day, observed, count(*) AS device_days FROM obs GROUP BY ALL"""
+
+# Per device-day: slot changes, distinct valued slots, first changing hour.
+DEVICE_DAY_MOBILITY_SQL_TAIL = """,
+steps AS (
+  SELECT t.day, t.device_id, g.h,
+         t.slots[g.h + 1].lat IS DISTINCT FROM t.slots[g.h + 2].lat
+           OR t.slots[g.h + 1].lon IS DISTINCT FROM t.slots[g.h + 2].lon AS moved
+  FROM trajectories t JOIN (SELECT CAST(h AS INTEGER) AS h FROM range(24) r(h)) g ON TRUE),
+pos AS (
+  SELECT day, device_id, count(DISTINCT {'a': s.lat, 'b': s.lon}) AS positions
+  FROM (SELECT day, device_id, unnest(slots) AS s FROM trajectories)
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL GROUP BY ALL)
+SELECT s.day, s.device_id, CAST(count(*) FILTER (WHERE moved) AS INTEGER) AS changes,
+       CAST(coalesce(max(p.positions), 0) AS INTEGER) AS positions,
+       CAST(min(h) FILTER (WHERE moved) + 1 AS INTEGER) AS first_move_hour
+FROM steps s LEFT JOIN pos p USING (day, device_id) GROUP BY s.day, s.device_id"""
+
+
+def _study_sql(tail: str) -> str:
+    from mobiflow.operators.pings import PINGS_CTES
+    return "WITH " + PINGS_CTES + TRAJECTORIES_CTES + tail
+
+
+# Weekday trajectories.
+TRAJECTORIES_SQL = _study_sql("SELECT * FROM trajectories")
+TRAJECTORY_COVERAGE_SQL = _study_sql(TRAJECTORY_COVERAGE_SQL_TAIL)
+DEVICE_DAY_MOBILITY_SQL = _study_sql(DEVICE_DAY_MOBILITY_SQL_TAIL)
+WIDE_TRAJECTORIES_SQL = _study_sql("SELECT day, device_id, " + ", ".join(
+    f"slots[{h + 1}].lat AS lat_{h}, slots[{h + 1}].lon AS lon_{h}" for h in range(25)) + " FROM trajectories")

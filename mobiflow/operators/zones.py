@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, Bounds
-from mobiflow.functions import hexgrid
+from mobiflow.functions import h3cells, hexgrid
 from mobiflow.functions.geo import geodesic_km, inside
 from mobiflow.schemas import WINDOW_KEYS
 
@@ -105,6 +105,16 @@ def hex_grid_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> Da
     return zone_flows(flows, hex_zone_table(endpoint_points(flows), resolutions))
 
 
+def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
+    """Zone flows on global H3 cells; the codec runs once per distinct end point and resolution."""
+    return zone_flows(flows, h3cells.h3_zone_table(endpoint_points(flows), resolutions))
+
+
+def h3_point_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
+    """H3 cell and centre of every in-bounds antenna position at each resolution."""
+    return h3cells.h3_zone_table(antenna_points(scores, bounds), resolutions)
+
+
 def lookup_zone_flows(flows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Zone flows for a user's point-to-zone table (lat, lon, zone, centre_lat, centre_lon[, res])."""
     table = lookup if "res" in lookup.columns else lookup.withColumn("res", F.lit(0))
@@ -228,3 +238,94 @@ def weekday_weekend_comparison(week_flows: DataFrame, weekend_flows: DataFrame,
     weekend_daily = F.col("we") / F.lit(n_weekend_days).cast("double")
     return agg.select(*WINDOW_KEYS, "zone_o", "zone_d", week_daily.alias("week_daily"),
                       weekend_daily.alias("weekend_daily"), (weekend_daily - week_daily).alias("diff"))
+
+
+# Reference statements in DuckDB SQL (tests).  They extend a WITH clause that ends with
+# the study flows of the flows module and rebuild the planar zones and shares from scratch.
+
+# Planar hexagon cell of each antenna position inside the bounds.
+HEX_ZONES_SQL = """
+WITH pts AS (
+  SELECT DISTINCT lat, lon FROM antenna_scores
+  WHERE lat > -33.96 AND lat < -33.2 AND lon > -71.0 AND lon < -70.3),
+edges AS (SELECT * FROM (VALUES (5, 9.866228), (6, 3.729085), (7, 1.409462), (8, 0.532727), (9, 0.201352)) e(res, a)),
+frac AS (
+  SELECT lat, lon, res, a,
+         (((lon + 71.0) * 92.639) / sqrt(3.0) - ((lat + 33.96) * 111.195) / 3.0) / a AS qf,
+         2.0 * ((lat + 33.96) * 111.195) / (3.0 * a) AS rf
+  FROM pts JOIN edges ON TRUE),
+rnd AS (SELECT *, floor(qf + 0.5) AS qr, floor(rf + 0.5) AS rr, floor(-qf - rf + 0.5) AS sr FROM frac),
+cell AS (
+  SELECT *,
+    CASE WHEN abs(qr - qf) > abs(rr - rf) AND abs(qr - qf) > abs(sr + qf + rf) THEN -rr - sr ELSE qr END AS q,
+    CASE WHEN abs(qr - qf) > abs(rr - rf) AND abs(qr - qf) > abs(sr + qf + rf) THEN rr
+         WHEN abs(rr - rf) > abs(sr + qf + rf) THEN -qr - sr ELSE rr END AS r
+  FROM rnd)
+SELECT lat, lon, CAST(res AS INTEGER) AS res,
+       CAST(res AS VARCHAR) || ':' || CAST(CAST(q AS BIGINT) AS VARCHAR) || ':' || CAST(CAST(r AS BIGINT) AS VARCHAR)
+         AS zone,
+       (1.5 * a * r) / 111.195 - 33.96 AS centre_lat, (a * sqrt(3.0) * (q + r / 2.0)) / 92.639 - 71.0 AS centre_lon
+FROM cell"""
+
+# Zone flows on the planar grid: zoning, sums, Lambert distance between centres and shares.
+HEX_ZONE_FLOWS_TAIL = """,
+study AS (SELECT start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+          FROM movers GROUP BY ALL),
+zt AS (""" + HEX_ZONES_SQL.replace("SELECT DISTINCT lat, lon FROM antenna_scores\n  WHERE", """SELECT DISTINCT lat, lon FROM (
+    SELECT lat_o AS lat, lon_o AS lon FROM study UNION SELECT lat_d, lon_d FROM study)
+  WHERE""").replace("WITH pts AS", "WITH pts2 AS").replace("FROM pts JOIN", "FROM pts2 JOIN") + """),
+pairs AS (
+  SELECT s.start_hour, s.end_hour, o.res, o.zone AS zone_o, d.zone AS zone_d, s.grp,
+         sum(s.flow_count) AS flow_count, any_value(o.centre_lat) AS la1, any_value(o.centre_lon) AS lo1,
+         any_value(d.centre_lat) AS la2, any_value(d.centre_lon) AS lo2
+  FROM study s JOIN zt o ON o.lat = s.lat_o AND o.lon = s.lon_o
+  JOIN zt d ON d.lat = s.lat_d AND d.lon = s.lon_d AND d.res = o.res
+  GROUP BY s.start_hour, s.end_hour, o.res, o.zone, d.zone, s.grp),
+red AS (
+  SELECT *, atan((1 - 1 / 298.257223563) * tan(radians(la1))) AS b1,
+            atan((1 - 1 / 298.257223563) * tan(radians(la2))) AS b2, radians(lo2 - lo1) AS dl FROM pairs),
+ang AS (
+  SELECT *, 2 * asin(sqrt(least(1.0, greatest(0.0,
+            pow(sin((b2 - b1) / 2), 2) + cos(b1) * cos(b2) * pow(sin(dl / 2), 2)))))
+            AS sg FROM red),
+dist AS (
+  SELECT *, CASE WHEN zone_o = zone_d OR sg = 0 THEN 0.0 ELSE
+    6378.137 * (sg - (1 / 298.257223563) / 2 * (
+      (sg - sin(sg)) * pow(sin((b1 + b2) / 2) * cos((b2 - b1) / 2) / cos(sg / 2), 2)
+      + (sg + sin(sg)) * pow(cos((b1 + b2) / 2) * sin((b2 - b1) / 2) / sin(sg / 2), 2))) END AS distance_km
+  FROM ang)
+SELECT start_hour, end_hour, res, zone_o, zone_d, grp, flow_count, distance_km,
+       CASE WHEN grp IS NOT NULL THEN flow_count / sum(flow_count) OVER (PARTITION BY start_hour, end_hour, res) END
+         AS norm_total,
+       CASE WHEN grp IS NOT NULL THEN flow_count / sum(flow_count) OVER (PARTITION BY start_hour, end_hour, res, grp)
+       END AS norm_group
+FROM dist"""
+
+
+def _zone_sql(tail: str) -> str:
+    from mobiflow.operators.flows import _flows_sql
+    return _flows_sql(HEX_ZONE_FLOWS_TAIL.replace("\nSELECT start_hour, end_hour, res, zone_o", ",\nhzf AS (\nSELECT start_hour, end_hour, res, zone_o", 1) + ")\n" + tail)
+
+
+HEX_GRID_ZONE_FLOWS_SQL = _zone_sql("SELECT * FROM hzf")
+ZONE_NET_FLOWS_SQL = _zone_sql("""
+SELECT start_hour, end_hour, res, grp, least(zone_o, zone_d) AS zone_a, greatest(zone_o, zone_d) AS zone_b,
+       sum(CASE WHEN zone_o < zone_d THEN flow_count ELSE 0 END) AS forward,
+       sum(CASE WHEN zone_o > zone_d THEN flow_count ELSE 0 END) AS backward,
+       sum(CASE WHEN zone_o < zone_d THEN flow_count ELSE -flow_count END) AS net
+FROM hzf WHERE zone_o <> zone_d GROUP BY ALL""")
+ZONE_IN_OUT_FLOWS_SQL = _zone_sql("""
+SELECT start_hour, end_hour, res, grp, zone, sum(o) AS outflow, sum(i) AS inflow, sum(n) AS internal FROM (
+  SELECT start_hour, end_hour, res, grp, zone_o AS zone,
+         CASE WHEN zone_o <> zone_d THEN flow_count ELSE 0 END AS o, 0 AS i,
+         CASE WHEN zone_o = zone_d THEN flow_count ELSE 0 END AS n FROM hzf
+  UNION ALL
+  SELECT start_hour, end_hour, res, grp, zone_d, 0, CASE WHEN zone_o <> zone_d THEN flow_count ELSE 0 END, 0 FROM hzf)
+GROUP BY ALL""")
+TOP_CORRIDORS_SQL = _zone_sql("""
+SELECT * FROM (
+  SELECT start_hour, end_hour, grp,
+         CAST(row_number() OVER (PARTITION BY start_hour, end_hour, grp ORDER BY flow_count DESC, zone_o, zone_d)
+              AS INTEGER) AS rank,
+         zone_o, zone_d, flow_count, distance_km
+  FROM hzf WHERE res = 7 AND zone_o <> zone_d AND grp IS NOT NULL) WHERE rank <= 10""")

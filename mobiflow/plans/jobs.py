@@ -292,3 +292,31 @@ def weekday_weekend_comparison(spark, data_dir, res: int = 7):
     n_weekend = x.calendar.filter(F.col("day_type") == "weekend").count()
     return zn.weekday_weekend_comparison(x.study_flows("week"), x.study_flows("weekend"),
                                          n_week, n_weekend, res)
+
+
+def build_zone_flows(spark, data_dir, group_col: str = "quartile"):
+    return zn.h3_zone_flows(Inputs(spark, data_dir).study_flows(group_col=group_col), DEFAULT_RESOLUTIONS)
+
+
+def quintile_zone_flows(spark, data_dir):
+    return build_zone_flows(spark, data_dir, group_col="quintile")
+
+
+def h3_point_zones(spark, data_dir):
+    return zn.h3_point_zones(tb.antenna_scores(spark, data_dir), DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS)
+
+
+def sorted_zone_flows(spark, data_dir):
+    return zn.sorted_zone_flows(build_zone_flows(spark, data_dir))
+
+
+def zone_flow_totals(spark, data_dir):
+    return zn.zone_flow_totals(build_zone_flows(spark, data_dir))
+
+
+def zone_group_totals(spark, data_dir):
+    return zn.zone_group_totals(build_zone_flows(spark, data_dir))
+
+
+def zone_flow_shares(spark, data_dir):
+    return zn.zone_flow_shares(build_zone_flows(spark, data_dir))
