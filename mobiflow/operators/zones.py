@@ -64,13 +64,12 @@ def zone_pairs(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
     zo = zone_table.select(F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"), "res",
                            F.col("zone").alias("zone_o"), F.col("centre_lat").alias("clat_o"),
                            F.col("centre_lon").alias("clon_o"))
-    zd = zone_table.select(F.col("lat").alias("lat_d"), F.col("lon").alias("lon_d"), F.col("res").alias("res_d"),
+    zd = zone_table.select(F.col("lat").alias("_zlat"), F.col("lon").alias("_zlon"), F.col("res").alias("_zres"),
                            F.col("zone").alias("zone_d"), F.col("centre_lat").alias("clat_d"),
                            F.col("centre_lon").alias("clon_d"))
     joined = (flows.join(zo, ["lat_o", "lon_o"])
-              .join(zd, (F.col("lat_d") == zd["lat_d"]) & (F.col("lon_d") == zd["lon_d"])
-                    & (F.col("res") == F.col("res_d")))
-              .drop(zd["lat_d"]).drop(zd["lon_d"]))
+              .join(zd, (F.col("lat_d") == F.col("_zlat")) & (F.col("lon_d") == F.col("_zlon"))
+                    & (F.col("res") == F.col("_zres"))))
     keys = [*WINDOW_KEYS, "res", "zone_o", "zone_d", "grp", "clat_o", "clon_o", "clat_d", "clon_d"]
     return joined.groupBy(*keys).agg(F.sum("flow_count").cast("long").alias("flow_count"))
 
