@@ -79,17 +79,17 @@ def window_endpoints_all(traj: DataFrame, groups: DataFrame, group_col: str = "q
                .select("month", "day", "device_id", "grp", "slots",
                        F.posexplode(F.slice(slots, 1, HOURS)).alias("start_hour", "o"))
                .filter(_in(F.col("o"), bounds)))
+    o = F.col("o")
     dests = F.filter(
-        F.sequence(F.col("start_hour") + 1, F.lit(HOURS)),
-        lambda t: _in(slots[t], bounds)
-        & ((slots[t]["lat"] != F.col("o")["lat"]) | (slots[t]["lon"] != F.col("o")["lon"])))
-    ends = origins.select("month", "day", "device_id", "grp", "slots", "start_hour", "o",
-                          F.explode(dests).alias("t"))
+        F.transform(F.sequence(F.col("start_hour") + 1, F.lit(HOURS)),
+                    lambda t: F.struct(t.alias("t"), slots[t]["lat"].alias("lat"), slots[t]["lon"].alias("lon"))),
+        lambda d: inside(d["lat"], d["lon"], bounds) & ((d["lat"] != o["lat"]) | (d["lon"] != o["lon"])))
+    ends = origins.select("month", "day", "device_id", "grp", "start_hour", "o", F.explode(dests).alias("d"))
     return ends.select(*(["month"] if keep_month else []),
-        F.col("start_hour").cast("int").alias("start_hour"), (F.col("t") - 1).cast("int").alias("end_hour"),
+        F.col("start_hour").cast("int").alias("start_hour"), (F.col("d.t") - 1).cast("int").alias("end_hour"),
         "day", "device_id", "grp",
-        F.col("o")["lat"].alias("lat_o"), F.col("o")["lon"].alias("lon_o"),
-        slots[F.col("t")]["lat"].alias("lat_d"), slots[F.col("t")]["lon"].alias("lon_d"))
+        F.col("o.lat").alias("lat_o"), F.col("o.lon").alias("lon_o"),
+        F.col("d.lat").alias("lat_d"), F.col("d.lon").alias("lon_d"))
 
 
 def daily_od_flows(traj: DataFrame, groups: DataFrame, group_col: str = "quartile",

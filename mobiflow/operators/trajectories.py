@@ -28,15 +28,29 @@ def _hourly(pings: DataFrame) -> DataFrame:
 
 
 def build_trajectories(pings: DataFrame) -> DataFrame:
-    """month, day, device_id, slots (25 structs of lat, lon; index = hour)."""
+    """month, day, device_id, slots (25 structs of lat, lon; index = hour).
+
+    The day's hourly entries are sorted by hour and walked once: at slot h the
+    running latest entry (by ping order) absorbs hour h's entry, if any.
+    """
     hourly = _hourly(pings)
     per_day = (hourly.groupBy("month", "day", "device_id")
-               .agg(F.collect_list(F.struct(F.col("last.o").alias("o"), "hour", F.col("last.p").alias("p")))
-                    .alias("hl"),
+               .agg(F.array_sort(F.collect_list(F.struct("hour", F.col("last.o").alias("o"),
+                                                         F.col("last.p").alias("p")))).alias("hl"),
                     F.min("first").alias("first")))
-    slots = F.transform(
-        F.sequence(F.lit(0), F.lit(SLOTS - 1)),
-        lambda h: F.coalesce(F.array_max(F.filter("hl", lambda x: x["hour"] <= h))["p"], F.col("first.p")))
+    hl = F.col("hl")
+    entry_type = "struct<o:struct<ts:timestamp_ntz,src_file:string,line_no:bigint>,p:struct<lat:double,lon:double>>"
+    init = F.struct(F.lit(1).alias("i"), F.lit(None).cast(entry_type).alias("best"),
+                    F.array().cast("array<struct<lat:double,lon:double>>").alias("slots"))
+
+    def step(acc, h):
+        nxt = F.try_element_at(hl, acc["i"])
+        take = F.coalesce(nxt["hour"] == h, F.lit(False))
+        best = F.greatest(acc["best"], F.when(take, F.struct(nxt["o"].alias("o"), nxt["p"].alias("p"))))
+        return F.struct(F.when(take, acc["i"] + 1).otherwise(acc["i"]).alias("i"), best.alias("best"),
+                        F.concat(acc["slots"], F.array(F.coalesce(best["p"], F.col("first.p")))).alias("slots"))
+
+    slots = F.aggregate(F.sequence(F.lit(0), F.lit(SLOTS - 1)), init, step, lambda acc: acc["slots"])
     return per_day.select("month", "day", "device_id", slots.alias("slots"))
 
 

@@ -20,6 +20,7 @@ from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, Bounds
 from mobiflow.functions import h3cells, hexgrid
 from mobiflow.functions.geo import geodesic_km, inside
 from mobiflow.schemas import WINDOW_KEYS
+from mobiflow.session import materialize
 
 ZONE_FLOW_COLUMNS = [*WINDOW_KEYS, "res", "zone_o", "zone_d", "grp", "flow_count",
                      "distance_km", "norm_total", "norm_group"]
@@ -92,8 +93,12 @@ def with_shares(zoned: DataFrame, part_keys=("start_hour", "end_hour", "res")) -
 
 
 def zone_flows(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
-    """Zone flows with distance between cell centres and both shares."""
-    pairs = zone_pairs(flows, zone_table)
+    """Zone flows with distance between cell centres and both shares.
+
+    The zoned pairs feed the row itself and both totals, so they are
+    computed once and checkpointed.
+    """
+    pairs = materialize(zone_pairs(flows, zone_table))
     dist = F.when(F.col("zone_o") == F.col("zone_d"), F.lit(0.0)).otherwise(
         geodesic_km(F.col("clat_o"), F.col("clon_o"), F.col("clat_d"), F.col("clon_d")))
     return with_shares(pairs.withColumn("distance_km", dist)).select(*ZONE_FLOW_COLUMNS)
@@ -101,12 +106,15 @@ def zone_flows(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
 
 def hex_grid_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
     """Zone flows on the planar hexagon grid."""
+    flows = materialize(flows)
     return zone_flows(flows, hex_zone_table(endpoint_points(flows), resolutions))
 
 
 def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
     """Zone flows on global H3 cells; the codec runs once per distinct end point and resolution."""
-    return zone_flows(flows, h3cells.h3_zone_table(endpoint_points(flows), resolutions))
+    flows = materialize(flows)
+    table = materialize(h3cells.h3_zone_table(endpoint_points(flows), resolutions))
+    return zone_flows(flows, table)
 
 
 def h3_point_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:

@@ -46,3 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder, one per run."""
     return f"{shared_dir(spark)}/mobiflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one result feeds several branches of a plan (so it is not
+    recomputed per branch) and before long chains of stages, so a lost
+    executor never forces recomputation from the raw events.  The data goes to
+    the shared checkpoint folder of the cluster.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
