@@ -320,3 +320,57 @@ def zone_group_totals(spark, data_dir):
 
 def zone_flow_shares(spark, data_dir):
     return zn.zone_flow_shares(build_zone_flows(spark, data_dir))
+
+
+# Files, restartable study and incremental maintenance -------------------------------------------
+
+def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
+    """Write weekday trajectories in the wide CSV layout; returns the rows as written (read back)."""
+    from mobiflow.session import fresh_dir
+    from mobiflow.sources import files
+    out = out_dir or fresh_dir(spark, "trajectories-wide")
+    files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
+    wide = spark.read.schema(files.WIDE_SCHEMA).option("header", "true").csv(out)
+    return wide.select(*tr.trajectories_wide(spark.createDataFrame([], "month int, day date, device_id bigint, "
+                                                                       "slots array<struct<lat:double,lon:double>>"))
+                       .columns)
+
+
+def trajectory_round_trip(spark, data_dir, out_dir: str | None = None):
+    """Write trajectories to CSV files and read them back into the slots form."""
+    from mobiflow.session import fresh_dir
+    from mobiflow.sources import files
+    out = out_dir or fresh_dir(spark, "trajectories-round-trip")
+    files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
+    return files.read_trajectories_wide(spark, out)
+
+
+def export_zone_flow_files(spark, data_dir, out_dir: str | None = None):
+    """Write zone flows as sorted CSV file sets per resolution and window; returns them with positions."""
+    from mobiflow.session import fresh_dir
+    from mobiflow.sources import files
+    out = out_dir or fresh_dir(spark, "zone-flow-files")
+    files.export_zone_flow_files(build_zone_flows(spark, data_dir), out)
+    return files.read_zone_flow_files(spark, out)
+
+
+def mobility_study(spark, data_dir, out_dir: str | None = None):
+    """Whole study from raw events to zone flows, every stage written under ``out_dir``."""
+    from mobiflow.plans.study import run_study
+    from mobiflow.session import fresh_dir
+    x = Inputs(spark, data_dir)
+    out = out_dir or fresh_dir(spark, "mobility-study")
+    return run_study(spark, x.events, x.id_map, x.residences, x.scores, x.calendar, out)
+
+
+def incremental_study_refresh(spark, data_dir, out_dir: str | None = None):
+    """Resume or refresh a study folder: only partitions not committed are computed and written."""
+    return mobility_study(spark, data_dir, out_dir)
+
+
+def pending_partitions(spark, data_dir, out_dir: str | None = None):
+    """Study partitions not yet committed in ``out_dir`` (all of them for a new folder)."""
+    from mobiflow.plans.study import pending_partitions as pending, read_commits
+    committed = (read_commits(spark, out_dir) if out_dir
+                 else spark.createDataFrame([], "stage string, part string"))
+    return pending(tb.study_calendar(spark, data_dir), committed)
