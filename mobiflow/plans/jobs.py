@@ -374,3 +374,47 @@ def pending_partitions(spark, data_dir, out_dir: str | None = None):
     committed = (read_commits(spark, out_dir) if out_dir
                  else spark.createDataFrame([], "stage string, part string"))
     return pending(tb.study_calendar(spark, data_dir), committed)
+
+
+# Streaming ----------------------------------------------------------------------------------------
+
+def _stream_setup(spark, data_dir, name):
+    from mobiflow.session import fresh_dir
+    from mobiflow.streaming.jobs import event_stream
+    return Inputs(spark, data_dir), event_stream(spark, data_dir, "xdr_events.parquet"), fresh_dir(spark, name)
+
+
+def stream_pings(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    x, ev, out = _stream_setup(spark, data_dir, "stream-pings")
+    return sj.stream_pings(spark, ev, x.id_map, x.calendar, out)
+
+
+def stream_trajectories(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    x, ev, out = _stream_setup(spark, data_dir, "stream-trajectories")
+    return sj.stream_trajectories(spark, ev, x.id_map, x.calendar, out)
+
+
+def stream_daily_od_flows(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    x, ev, out = _stream_setup(spark, data_dir, "stream-daily-flows")
+    return sj.stream_daily_od_flows(spark, ev, x.id_map, x.calendar, x.groups(), out)
+
+
+def stream_hourly_active_devices(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    x, ev, out = _stream_setup(spark, data_dir, "stream-hourly-devices")
+    return sj.stream_hourly_active_devices(spark, ev, x.id_map, x.calendar, out)
+
+
+def stream_late_event_monitor(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    _, ev, out = _stream_setup(spark, data_dir, "stream-late-events")
+    return sj.stream_late_event_monitor(spark, ev, out)
+
+
+def stream_heavy_device_alerts(spark, data_dir, limit: int = 1000):
+    from mobiflow.streaming import jobs as sj
+    _, ev, out = _stream_setup(spark, data_dir, "stream-heavy-devices")
+    return sj.stream_heavy_device_alerts(spark, ev, out, limit)
