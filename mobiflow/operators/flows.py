@@ -162,7 +162,7 @@ def _check_window(start_hour: int, end_hour: int) -> None:
         raise ValueError(f"need 0 <= start_hour <= end_hour <= 23, got ({start_hour}, {end_hour})")
 
 
-# Reference statements in DuckDB SQL (tests).  FLOWS_CTES extends the ping, group and
+# Independent statements in DuckDB SQL (tests).  FLOWS_CTES extends the ping, group and
 # trajectory CTEs with every window's endpoints (a full window grid) and the movers.
 FLOWS_CTES = """,
 grouped AS (

@@ -103,7 +103,7 @@ def approx_device_groups(residences: DataFrame, scores: DataFrame, accuracy: int
                     group_of(F.col("score"), F.col("quartile_breaks")).alias("quartile")))
 
 
-# Reference statements in DuckDB SQL over tables registered under their own names (tests).
+# Independent statements in DuckDB SQL over tables registered under their own names (tests).
 
 # Common table expressions: scored homes and monthly quartile and quintile groups.
 GROUPS_CTES = """

@@ -87,7 +87,7 @@ def last_ping_per_hour(pings: DataFrame) -> DataFrame:
             .select("day", "device_id", "hour", "pos.lat", "pos.lon"))
 
 
-# Reference statements in DuckDB SQL over tables registered under their own names.
+# Independent statements in DuckDB SQL over tables registered under their own names.
 # They restate what the operators above return, by other means, and serve as tests.
 
 # Common table expressions: weekday study-day pings ('week' may be replaced by 'weekend').

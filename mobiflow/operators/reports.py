@@ -174,7 +174,7 @@ def out_of_bounds_share(pings: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Da
     return out.withColumn("share_outside", F.try_divide(F.col("outside"), F.col("pings")))
 
 
-# Reference statements in DuckDB SQL over tables registered under their own names (tests).
+# Independent statements in DuckDB SQL over tables registered under their own names (tests).
 
 DUPLICATE_EVENTS_SQL = """
 SELECT device_id_str, fecha, hora, count(*) AS copies,

@@ -91,7 +91,7 @@ def trajectory_coverage(pings: DataFrame) -> DataFrame:
     return per_day.groupBy("day", "observed").agg(F.count(F.lit(1)).alias("device_days"))
 
 
-# Reference statements in DuckDB SQL (tests); they extend the ping CTEs of the pings module.
+# Independent statements in DuckDB SQL (tests); they extend the ping CTEs of the pings module.
 
 # Common table expression: slots from an hour grid, last ping with hour <= h, else the first ping.
 TRAJECTORIES_CTES = """,

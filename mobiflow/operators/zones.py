@@ -247,7 +247,7 @@ def weekday_weekend_comparison(week_flows: DataFrame, weekend_flows: DataFrame,
                       weekend_daily.alias("weekend_daily"), (weekend_daily - week_daily).alias("diff"))
 
 
-# Reference statements in DuckDB SQL (tests).  They extend a WITH clause that ends with
+# Independent statements in DuckDB SQL (tests).  They extend a WITH clause that ends with
 # the study flows of the flows module and rebuild the planar zones and shares from scratch.
 
 # Planar hexagon cell of each antenna position inside the bounds.
@@ -336,3 +336,58 @@ SELECT * FROM (
               AS INTEGER) AS rank,
          zone_o, zone_d, flow_count, distance_km
   FROM hzf WHERE res = 7 AND zone_o <> zone_d AND grp IS NOT NULL) WHERE rank <= 10""")
+
+
+def _lambert_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
+    """DuckDB expression of Lambert's WGS-84 distance in km between two points (0 when equal)."""
+    f = "(1 / 298.257223563)"
+    b1 = f"atan((1 - {f}) * tan(radians({la1})))"
+    b2 = f"atan((1 - {f}) * tan(radians({la2})))"
+    sg = (f"(2 * asin(sqrt(least(1.0, greatest(0.0, pow(sin(({b2} - {b1}) / 2), 2) "
+          f"+ cos({b1}) * cos({b2}) * pow(sin(radians({lo2} - {lo1}) / 2), 2))))))")
+    p, q = f"(({b1} + {b2}) / 2)", f"(({b2} - {b1}) / 2)"
+    return (f"CASE WHEN ({la1} = {la2} AND {lo1} = {lo2}) OR {sg} = 0 THEN 0.0 ELSE 6378.137 * ({sg} - {f} / 2 * ("
+            f"({sg} - sin({sg})) * pow(sin({p}) * cos({q}) / cos({sg} / 2), 2) + "
+            f"({sg} + sin({sg})) * pow(cos({p}) * sin({q}) / sin({sg} / 2), 2))) END")
+
+
+def _study_sql(tail: str, day_type: str = "week") -> str:
+    from mobiflow.operators.flows import _flows_sql
+    return _flows_sql(""",
+study AS (SELECT start_hour, end_hour, lat_o, lon_o, lat_d, lon_d, grp, count(grp) AS flow_count
+          FROM movers GROUP BY ALL)
+""" + tail, day_type)
+
+
+GROUP_DISTANCE_PROFILE_SQL = _study_sql(""",
+d AS (SELECT *, """ + _lambert_sql("lat_o", "lon_o", "lat_d", "lon_d") + """ AS km FROM study WHERE grp IS NOT NULL)
+SELECT start_hour, end_hour, grp, sum(flow_count) AS movers, sum(km * flow_count) / sum(flow_count) AS mean_km,
+       max(km) AS max_km
+FROM d GROUP BY ALL""")
+
+ZONE_FLOW_TOTALS_SQL = _study_sql("""
+SELECT start_hour, end_hour, CAST(r.res AS INTEGER) AS res, sum(flow_count) AS total
+FROM study JOIN (VALUES (5), (6), (7), (8), (9)) r(res) ON TRUE GROUP BY ALL""")
+
+ZONE_GROUP_TOTALS_SQL = _study_sql(""",
+t AS (SELECT start_hour, end_hour, CAST(r.res AS INTEGER) AS res, grp, sum(flow_count) AS group_total
+      FROM study JOIN (VALUES (5), (6), (7), (8), (9)) r(res) ON TRUE GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY start_hour, end_hour, res ORDER BY grp NULLS LAST) AS INTEGER) AS pos
+FROM t""")
+
+LOOKUP_ZONE_FLOWS_SQL = _study_sql(""",
+w AS (SELECT * FROM study WHERE start_hour = 0 AND end_hour = 9),
+named AS (SELECT DISTINCT lat, lon, lower(trim(comuna)) AS zone FROM antenna_scores
+          WHERE lat > -33.96 AND lat < -33.2 AND lon > -71.0 AND lon < -70.3 AND comuna IS NOT NULL),
+centres AS (SELECT lower(trim(comuna)) AS zone, avg(lat) AS clat, avg(lon) AS clon FROM antenna_scores
+            WHERE lat > -33.96 AND lat < -33.2 AND lon > -71.0 AND lon < -70.3 AND comuna IS NOT NULL GROUP BY 1),
+lk AS (SELECT n.lat, n.lon, n.zone, c.clat, c.clon FROM named n JOIN centres c USING (zone)),
+pairs AS (SELECT o.zone AS zone_o, d.zone AS zone_d, w.grp, sum(w.flow_count) AS flow_count,
+                 any_value(o.clat) AS la1, any_value(o.clon) AS lo1, any_value(d.clat) AS la2, any_value(d.clon) AS lo2
+          FROM w JOIN lk o ON o.lat = w.lat_o AND o.lon = w.lon_o JOIN lk d ON d.lat = w.lat_d AND d.lon = w.lon_d
+          GROUP BY o.zone, d.zone, w.grp)
+SELECT zone_o, zone_d, grp, flow_count,
+       CASE WHEN zone_o = zone_d THEN 0.0 ELSE """ + _lambert_sql("la1", "lo1", "la2", "lo2") + """ END AS distance_km,
+       CASE WHEN grp IS NOT NULL THEN flow_count / sum(flow_count) OVER () END AS norm_total,
+       CASE WHEN grp IS NOT NULL THEN flow_count / sum(flow_count) OVER (PARTITION BY grp) END AS norm_group
+FROM pairs""")

@@ -62,7 +62,7 @@ def load_antenna_scores(scores_df: DataFrame) -> DataFrame:
     return scores_df.select(F.col("id").alias("antenna_id"), F.col("valor").alias("score"))
 
 
-# Reference statements in DuckDB SQL over tables registered under their own names (tests).
+# Independent statements in DuckDB SQL over tables registered under their own names (tests).
 ID_MAP_SQL = "SELECT device_id, old_device_id_str AS device_key FROM device_ids"
 KNOWN_HOMES_SQL = ("SELECT month, ID AS device_id, home AS home_antenna_id FROM residences "
                    "WHERE home IS NOT NULL AND home <> -1")
