@@ -56,12 +56,21 @@ def assign_hex_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS,
     return hex_zone_table(antenna_points(scores, bounds), resolutions)
 
 
+# Point-to-zone tables up to this many rows are broadcast to the flows; larger ones are shuffle-joined.
+BROADCAST_ZONE_ROWS = 2_000_000
+
+
 def zone_pairs(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
     """Flows with both ends zoned at every resolution of the table, summed per zone pair.
 
     Columns: window, res, zone_o, zone_d, grp, flow_count, and both centres.
-    Ends without a zone drop.
+    Ends without a zone drop.  The zone table is materialised and its size
+    checked: a small one is broadcast so the flows are never shuffled for the
+    joins, a large one falls back to shuffle joins.
     """
+    zone_table = materialize(zone_table)
+    if zone_table.count() <= BROADCAST_ZONE_ROWS:
+        zone_table = F.broadcast(zone_table)
     zo = zone_table.select(F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"), "res",
                            F.col("zone").alias("zone_o"), F.col("centre_lat").alias("clat_o"),
                            F.col("centre_lon").alias("clon_o"))
@@ -78,27 +87,21 @@ def zone_pairs(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
 def with_shares(zoned: DataFrame, part_keys=("start_hour", "end_hour", "res")) -> DataFrame:
     """Add norm_total (share of the window-resolution total) and norm_group (of its group total).
 
-    Rows with a null group keep null shares.
+    Both totals are window sums over the aggregated zone pairs: one shuffle by
+    window and resolution serves both, as (window, res, grp) is a finer
+    grouping of the same partitioning.  Rows with a null group keep null shares.
     """
     part_keys = list(part_keys)
-    totals = zoned.groupBy(*part_keys).agg(F.sum("flow_count").alias("_total"))
-    group_totals = (zoned.filter(F.col("grp").isNotNull())
-                    .groupBy(*part_keys, "grp").agg(F.sum("flow_count").alias("_group_total")))
-    out = (zoned.join(F.broadcast(totals), part_keys, "left")
-           .join(F.broadcast(group_totals), [*part_keys, "grp"], "left"))
+    total = F.sum("flow_count").over(Window.partitionBy(*part_keys))
+    group_total = F.sum("flow_count").over(Window.partitionBy(*part_keys, "grp"))
     has_grp = F.col("grp").isNotNull()
-    return (out.withColumn("norm_total", F.when(has_grp, F.try_divide(F.col("flow_count"), F.col("_total"))))
-            .withColumn("norm_group", F.when(has_grp, F.try_divide(F.col("flow_count"), F.col("_group_total"))))
-            .drop("_total", "_group_total"))
+    return (zoned.withColumn("norm_total", F.when(has_grp, F.try_divide(F.col("flow_count"), total)))
+            .withColumn("norm_group", F.when(has_grp, F.try_divide(F.col("flow_count"), group_total))))
 
 
 def zone_flows(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
-    """Zone flows with distance between cell centres and both shares.
-
-    The zoned pairs feed the row itself and both totals, so they are
-    computed once and checkpointed.
-    """
-    pairs = materialize(zone_pairs(flows, zone_table))
+    """Zone flows with distance between cell centres and both shares."""
+    pairs = zone_pairs(flows, zone_table)
     dist = F.when(F.col("zone_o") == F.col("zone_d"), F.lit(0.0)).otherwise(
         geodesic_km(F.col("clat_o"), F.col("clon_o"), F.col("clat_d"), F.col("clon_d")))
     return with_shares(pairs.withColumn("distance_km", dist)).select(*ZONE_FLOW_COLUMNS)
@@ -113,8 +116,7 @@ def hex_grid_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> Da
 def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
     """Zone flows on global H3 cells; the codec runs once per distinct end point and resolution."""
     flows = materialize(flows)
-    table = materialize(h3cells.h3_zone_table(endpoint_points(flows), resolutions))
-    return zone_flows(flows, table)
+    return zone_flows(flows, h3cells.h3_zone_table(endpoint_points(flows), resolutions))
 
 
 def h3_point_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
