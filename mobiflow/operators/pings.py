@@ -15,8 +15,8 @@ from mobiflow.functions import event_time as et
 
 
 def non_header(events: DataFrame) -> DataFrame:
-    """Event lines without the header lines some files begin with."""
-    return events.filter(~et.is_header(F.col("fecha")))
+    """Event lines without the header lines some files begin with (a filter the scan can push down)."""
+    return events.filter(F.col("fecha").isNull() | (F.col("fecha") != et.HEADER_MARK))
 
 
 def select_study_days(events: DataFrame, calendar: DataFrame, day_type: str = "week") -> DataFrame:
