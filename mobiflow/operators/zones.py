@@ -9,6 +9,11 @@ Flows are joined to it twice (origin, destination) and summed per zone pair,
 group, window and resolution; distances are computed on the aggregated
 rows.  Totals per window and resolution are small tables (bounded by 300
 windows x resolutions x groups), aggregated once and broadcast back.
+
+The jobs build the point-to-zone table from the distinct in-bounds positions
+of the event lines (:func:`event_points`), which include every flow end
+point.  That is a two-column scan with the bounds pushed down, so the flows
+are consumed once and need not be materialised to be read twice.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, Bounds
 from mobiflow.functions import h3cells, hexgrid
-from mobiflow.functions.geo import geodesic_km, inside
+from mobiflow.functions.geo import inside, with_geodesic_km
 from mobiflow.schemas import WINDOW_KEYS
 from mobiflow.session import materialize
 
@@ -33,6 +38,16 @@ def endpoint_points(flows: DataFrame) -> DataFrame:
     return o.unionByName(d).distinct()
 
 
+def event_points(events: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Distinct positions of event lines strictly inside the study area.
+
+    Pings keep the position of their event line, and flows keep only ends
+    inside the area, so every flow end point is one of these.  Positions are
+    antenna sites: their number follows the antenna network, not the events.
+    """
+    return events.select("lat", "lon").filter(inside(F.col("lat"), F.col("lon"), bounds)).distinct()
+
+
 def hex_zone_table(points: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
     """Planar hexagon cell and centre of each point at each resolution."""
     res = F.col("res")
@@ -87,36 +102,60 @@ def zone_pairs(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
 def with_shares(zoned: DataFrame, part_keys=("start_hour", "end_hour", "res")) -> DataFrame:
     """Add norm_total (share of the window-resolution total) and norm_group (of its group total).
 
-    Both totals are window sums over the aggregated zone pairs: one shuffle by
-    window and resolution serves both, as (window, res, grp) is a finer
-    grouping of the same partitioning.  Rows with a null group keep null shares.
+    Both totals come from one aggregate of the zone pairs by window,
+    resolution and group.  Its size does not grow with the data: at most 300
+    windows x resolutions x (groups + null) rows.  It is broadcast back, so
+    the zone pairs are not shuffled or sorted again, and no task has to hold
+    a whole window.  Rows with a null group keep null shares.
     """
     part_keys = list(part_keys)
-    total = F.sum("flow_count").over(Window.partitionBy(*part_keys))
-    group_total = F.sum("flow_count").over(Window.partitionBy(*part_keys, "grp"))
+    group_totals = zoned.groupBy(*part_keys, "grp").agg(F.sum("flow_count").alias("_group_total"))
+    totals = group_totals.select(
+        *[F.col(k).alias(f"_t_{k}") for k in part_keys], F.col("grp").alias("_t_grp"), "_group_total",
+        F.sum("_group_total").over(Window.partitionBy(*part_keys)).alias("_total"))
+    match = [F.col(k) == F.col(f"_t_{k}") for k in part_keys] + [F.col("grp").eqNullSafe(F.col("_t_grp"))]
     has_grp = F.col("grp").isNotNull()
-    return (zoned.withColumn("norm_total", F.when(has_grp, F.try_divide(F.col("flow_count"), total)))
-            .withColumn("norm_group", F.when(has_grp, F.try_divide(F.col("flow_count"), group_total))))
+    return (zoned.join(F.broadcast(totals), match)
+            .select(*zoned.columns,
+                    F.when(has_grp, F.try_divide(F.col("flow_count"), F.col("_total"))).alias("norm_total"),
+                    F.when(has_grp, F.try_divide(F.col("flow_count"), F.col("_group_total"))).alias("norm_group")))
 
 
 def zone_flows(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
-    """Zone flows with distance between cell centres and both shares."""
-    pairs = zone_pairs(flows, zone_table)
-    dist = F.when(F.col("zone_o") == F.col("zone_d"), F.lit(0.0)).otherwise(
-        geodesic_km(F.col("clat_o"), F.col("clon_o"), F.col("clat_d"), F.col("clon_d")))
+    """Zone flows with distance between cell centres and both shares.
+
+    The summed zone pairs are read twice, for the totals and for the rows
+    themselves, so they are checkpointed once: the zoning and the sums do not
+    run again for the second read, and the lineage ends before the shares.
+    """
+    pairs = materialize(zone_pairs(flows, zone_table))
+    pairs = with_geodesic_km(pairs, "_centre_km", "clat_o", "clon_o", "clat_d", "clon_d")
+    dist = F.when(F.col("zone_o") == F.col("zone_d"), F.lit(0.0)).otherwise(F.col("_centre_km"))
     return with_shares(pairs.withColumn("distance_km", dist)).select(*ZONE_FLOW_COLUMNS)
 
 
-def hex_grid_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
-    """Zone flows on the planar hexagon grid."""
+def _zoned_points(flows: DataFrame, points: DataFrame | None):
+    """The points to zone and the flows to join: given points, else the flows' own end points.
+
+    Without points the flows are read twice, so they are materialised first.
+    """
+    if points is not None:
+        return flows, points
     flows = materialize(flows)
-    return zone_flows(flows, hex_zone_table(endpoint_points(flows), resolutions))
+    return flows, endpoint_points(flows)
 
 
-def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
-    """Zone flows on global H3 cells; the codec runs once per distinct end point and resolution."""
-    flows = materialize(flows)
-    return zone_flows(flows, h3cells.h3_zone_table(endpoint_points(flows), resolutions))
+def hex_grid_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS,
+                        points: DataFrame | None = None) -> DataFrame:
+    """Zone flows on the planar hexagon grid; ``points`` must cover every end point if given."""
+    flows, points = _zoned_points(flows, points)
+    return zone_flows(flows, hex_zone_table(points, resolutions))
+
+
+def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS, points: DataFrame | None = None) -> DataFrame:
+    """Zone flows on global H3 cells; the codec runs once per distinct point and resolution."""
+    flows, points = _zoned_points(flows, points)
+    return zone_flows(flows, h3cells.h3_zone_table(points, resolutions))
 
 
 def h3_point_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
@@ -210,8 +249,7 @@ def top_corridors_by_group(zf: DataFrame, res: int = 7, k: int = 10) -> DataFram
 
 def group_distance_profile(flows: DataFrame) -> DataFrame:
     """Flow-weighted mean and largest point-to-point distance of each group per window."""
-    d = geodesic_km(F.col("lat_o"), F.col("lon_o"), F.col("lat_d"), F.col("lon_d"))
-    x = flows.filter(F.col("grp").isNotNull()).withColumn("_d", d)
+    x = with_geodesic_km(flows.filter(F.col("grp").isNotNull()), "_d", "lat_o", "lon_o", "lat_d", "lon_d")
     return x.groupBy(*WINDOW_KEYS, "grp").agg(
         F.sum("flow_count").cast("long").alias("movers"),
         F.try_divide(F.sum(F.col("_d") * F.col("flow_count")), F.sum("flow_count")).alias("mean_km"),
@@ -230,15 +268,17 @@ def approx_distinct_movers_by_zone(movers: DataFrame, zone_table: DataFrame, res
 
 
 def weekday_weekend_comparison(week_flows: DataFrame, weekend_flows: DataFrame, n_week_days,
-                               n_weekend_days, res: int = 7) -> DataFrame:
+                               n_weekend_days, res: int = 7, points: DataFrame | None = None) -> DataFrame:
     """Average daily zone flow on weekdays and weekend days per window and zone pair.
 
     Both flow tables are tagged and aggregated in one pass; no outer join.
+    ``points`` must cover every end point if given.
     """
     tagged = (week_flows.withColumn("_wk", F.lit(True))
               .unionByName(weekend_flows.withColumn("_wk", F.lit(False))))
     tagged = tagged.filter(F.col("grp").isNotNull())
-    table = hex_zone_table(endpoint_points(tagged), [res])
+    tagged, points = _zoned_points(tagged, points)
+    table = hex_zone_table(points, [res])
     zoned = zone_pairs(tagged.withColumn("grp", F.col("_wk").cast("int")), table)
     agg = zoned.groupBy(*WINDOW_KEYS, "zone_o", "zone_d").agg(
         F.sum(F.when(F.col("grp") == 1, F.col("flow_count")).otherwise(0)).alias("wk"),

@@ -50,6 +50,10 @@ class Inputs:
     def movers(self, day_type: str = "week") -> DataFrame:
         return fl.window_endpoints_all(self.trajectories(day_type), self.groups(), "quartile", DEFAULT_BOUNDS)
 
+    def points(self) -> DataFrame:
+        """In-bounds event positions: every flow end point is one of them."""
+        return zn.event_points(self.events, DEFAULT_BOUNDS)
+
 
 # Ingest and validation -------------------------------------------------------------------------
 
@@ -256,7 +260,8 @@ def assign_hex_zones(spark, data_dir):
 
 
 def hex_grid_zone_flows(spark, data_dir):
-    return zn.hex_grid_zone_flows(Inputs(spark, data_dir).study_flows(), DEFAULT_RESOLUTIONS)
+    x = Inputs(spark, data_dir)
+    return zn.hex_grid_zone_flows(x.study_flows(), DEFAULT_RESOLUTIONS, x.points())
 
 
 def lookup_zone_flows(spark, data_dir, start_hour: int = 0, end_hour: int = 9):
@@ -276,13 +281,13 @@ def zone_in_out_flows(spark, data_dir):
 
 def top_corridors_by_group(spark, data_dir, res: int = 7):
     x = Inputs(spark, data_dir)
-    return zn.top_corridors_by_group(zn.hex_grid_zone_flows(x.study_flows(), [res]), res)
+    return zn.top_corridors_by_group(zn.hex_grid_zone_flows(x.study_flows(), [res], x.points()), res)
 
 
 def approx_distinct_movers_by_zone(spark, data_dir, res: int = 7):
     x = Inputs(spark, data_dir)
     movers = x.movers()
-    table = zn.hex_zone_table(zn.endpoint_points(movers), [res])
+    table = zn.hex_zone_table(x.points(), [res])
     return zn.approx_distinct_movers_by_zone(movers, table, res)
 
 
@@ -291,11 +296,12 @@ def weekday_weekend_comparison(spark, data_dir, res: int = 7):
     n_week = x.calendar.filter(F.col("day_type") == "week").count()
     n_weekend = x.calendar.filter(F.col("day_type") == "weekend").count()
     return zn.weekday_weekend_comparison(x.study_flows("week"), x.study_flows("weekend"),
-                                         n_week, n_weekend, res)
+                                         n_week, n_weekend, res, x.points())
 
 
 def build_zone_flows(spark, data_dir, group_col: str = "quartile"):
-    return zn.h3_zone_flows(Inputs(spark, data_dir).study_flows(group_col=group_col), DEFAULT_RESOLUTIONS)
+    x = Inputs(spark, data_dir)
+    return zn.h3_zone_flows(x.study_flows(group_col=group_col), DEFAULT_RESOLUTIONS, x.points())
 
 
 def quintile_zone_flows(spark, data_dir):
