@@ -33,7 +33,11 @@ def build_trajectories(pings: DataFrame) -> DataFrame:
     The day's hourly entries are sorted by hour and walked once: at slot h the
     running latest entry (by ping order) absorbs hour h's entry, if any.
     """
-    hourly = _hourly(pings)
+    # Hash the hourly rows by (month, device_id) once: that layout serves the
+    # day-level aggregation and the later join to monthly groups alike, so
+    # the trajectories themselves are never shuffled again.  A hot device
+    # brings at most 24 rows per day here, after the map-side hourly reduce.
+    hourly = _hourly(pings).repartition("month", "device_id")
     per_day = (hourly.groupBy("month", "day", "device_id")
                .agg(F.array_sort(F.collect_list(F.struct("hour", F.col("last.o").alias("o"),
                                                          F.col("last.p").alias("p")))).alias("hl"),
