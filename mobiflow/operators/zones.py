@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, Bounds
 from mobiflow.functions import h3cells, hexgrid
 from mobiflow.functions.geo import inside, with_geodesic_km
+from mobiflow.operators.positions import positions_within
 from mobiflow.schemas import WINDOW_KEYS
 from mobiflow.session import materialize
 
@@ -200,12 +201,16 @@ def zone_flow_shares(zf: DataFrame) -> DataFrame:
 
 
 def sorted_zone_flows(zf: DataFrame) -> DataFrame:
-    """Zone flows with their 1-based position by distance (ties by zones, then group)."""
-    w = Window.partitionBy(*WINDOW_KEYS, "res").orderBy(
-        F.col("distance_km").asc_nulls_last(), F.col("zone_o").asc_nulls_last(),
-        F.col("zone_d").asc_nulls_last(), F.col("grp").asc_nulls_last())
-    return zf.select(*WINDOW_KEYS, "res", F.row_number().over(w).cast("int").alias("pos"),
-                     "zone_o", "zone_d", "grp", "flow_count", "distance_km")
+    """Zone flows with their 1-based position by distance (ties by zones, then group).
+
+    Positions come from one global range sort (:func:`positions_within`), so a
+    window and resolution with many zone pairs is sorted by many tasks.
+    """
+    order = [F.col("distance_km").asc_nulls_last(), F.col("zone_o").asc_nulls_last(),
+             F.col("zone_d").asc_nulls_last(), F.col("grp").asc_nulls_last()]
+    cols = ["zone_o", "zone_d", "grp", "flow_count", "distance_km"]
+    ranked = positions_within(zf.select(*WINDOW_KEYS, "res", *cols), [*WINDOW_KEYS, "res"], order)
+    return ranked.select(*WINDOW_KEYS, "res", F.col("pos").cast("int").alias("pos"), *cols)
 
 
 def zone_net_flows(zf: DataFrame) -> DataFrame:
