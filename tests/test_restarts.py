@@ -83,6 +83,20 @@ def test_raw_csv_round_trip(spark, small):
     assert rows(got.collect()) == rows(want.collect())
 
 
+def test_zone_flow_files_round_trip(spark, small):
+    from mobiflow.operators import zones as zn
+    out = os.path.join(tempfile.mkdtemp(prefix="zone-files-"), "flows")
+    back = jobs.export_zone_flow_files(spark, small, out)
+    zf = jobs.build_zone_flows(spark, small)
+    keys = ["start_hour", "end_hour", "res", "zone_o", "zone_d", "grp"]
+    ranked = zn.sorted_zone_flows(zf).alias("r")
+    shares = zf.select(*keys, "norm_total", "norm_group").alias("s")
+    on = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    want = ranked.join(shares, on).select(*[F.col(f"r.{c}") for c in back.columns[:9]], "norm_total", "norm_group")
+    assert back.count() > 0
+    assert rows(back.collect()) == rows(want.collect())
+
+
 def test_approx_groups_within_rank_error(spark, data_root):
     d = f"{data_root}/sf0.01"
     exact = jobs.build_device_groups(spark, d).select("month", "device_id", "score", "quartile")
