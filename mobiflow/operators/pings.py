@@ -69,16 +69,22 @@ def parse_raw_events(events: DataFrame) -> DataFrame:
                     "ts", F.col("device_id_str").alias("device_key"), "lat", "lon"))
 
 
-def build_pings(events: DataFrame, id_map: DataFrame, calendar: DataFrame, day_type: str = "week") -> DataFrame:
-    """Pings of study days: month, day, device_id, ts, src_file, line_no, hour, lat, lon."""
+def study_lines(events: DataFrame, calendar: DataFrame, day_type: str = "week") -> DataFrame:
+    """Valid lines of study days, still keyed by device key: month, day, device_id_str, ts, src_file,
+    line_no, hour, lat, lon."""
     lines = select_study_days(non_header(events.select(
         "src_file", "line_no", "fecha", "hora", "device_id_str", "lat", "lon")), calendar, day_type)
-    timed = with_event_time(lines)
-    return (remap_device_ids(timed, id_map)
-            .select("month", F.col("study_date").alias("day"), "device_id", "ts",
+    return (with_event_time(lines)
+            .select("month", F.col("study_date").alias("day"), "device_id_str", "ts",
                     "src_file", "line_no", "hour", "lat", "lon"))
 
 
+def build_pings(events: DataFrame, id_map: DataFrame, calendar: DataFrame, day_type: str = "week") -> DataFrame:
+    """Pings of study days: month, day, device_id, ts, src_file, line_no, hour, lat, lon."""
+    return (remap_device_ids(study_lines(events, calendar, day_type), id_map)
+            .select("month", "day", "device_id", "ts", "src_file", "line_no", "hour", "lat", "lon"))
+
+
 def last_ping_per_hour(pings: DataFrame) -> DataFrame:
     """Position of the last ping (by ts, src_file, line_no) of every device-day-hour seen."""
     order = F.struct("ts", "src_file", "line_no")

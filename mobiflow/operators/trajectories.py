@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.config import SLOTS
+from mobiflow.operators import pings as pg
 
 
-def _hourly(pings: DataFrame) -> DataFrame:
+def _hourly(pings: DataFrame, key: str = "device_id") -> DataFrame:
     entry = F.struct(F.struct("ts", "src_file", "line_no").alias("o"), F.struct("lat", "lon").alias("p"))
-    return (pings.groupBy("month", "day", "device_id", "hour")
+    return (pings.groupBy("month", "day", key, "hour")
             .agg(F.max(entry).alias("last"), F.min(entry).alias("first")))
 
 
@@ -37,7 +38,27 @@ def build_trajectories(pings: DataFrame) -> DataFrame:
     # day-level aggregation and the later join to monthly groups alike, so
     # the trajectories themselves are never shuffled again.  A hot device
     # brings at most 24 rows per day here, after the map-side hourly reduce.
-    hourly = _hourly(pings).repartition("month", "device_id")
+    return _trajectories_of(_hourly(pings).repartition("month", "device_id"))
+
+
+def trajectories_from_lines(lines: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Trajectories from study-day lines still keyed by device key (see ``pings.study_lines``).
+
+    Lines are reduced to one row per key, day and hour before the id map is
+    joined, so even a key carrying a large share of all events (a network
+    probe) reaches the join with at most 24 rows per day.  The entries of all
+    keys of one device are then reduced again per hour; max and min are
+    associative, so the result equals :func:`build_trajectories` on the pings.
+    """
+    by_key = _hourly(lines, "device_id_str")
+    remapped = pg.remap_device_ids(by_key, id_map).repartition("month", "device_id")
+    hourly = (remapped.groupBy("month", "day", "device_id", "hour")
+              .agg(F.max("last").alias("last"), F.min("first").alias("first")))
+    return _trajectories_of(hourly)
+
+
+def _trajectories_of(hourly: DataFrame) -> DataFrame:
+    """Fill the 25 slots of each device-day from its hourly entries."""
     per_day = (hourly.groupBy("month", "day", "device_id")
                .agg(F.array_sort(F.collect_list(F.struct("hour", F.col("last.o").alias("o"),
                                                          F.col("last.p").alias("p")))).alias("hl"),

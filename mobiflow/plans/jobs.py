@@ -39,7 +39,7 @@ class Inputs:
         return gr.build_device_groups(self.residences, self.scores)
 
     def trajectories(self, day_type: str = "week") -> DataFrame:
-        return tr.build_trajectories(self.pings(day_type))
+        return tr.trajectories_from_lines(pg.study_lines(self.events, self.calendar, day_type), self.id_map)
 
     def study_flows(self, day_type: str = "week", group_col: str = "quartile") -> DataFrame:
         return fl.study_od_flows(self.trajectories(day_type), self.groups(), group_col, DEFAULT_BOUNDS)
