@@ -25,7 +25,7 @@ from mobiflow.llm.words import LETTERS_FOLDED, Words, chunks, utf8, words_of
 WINDOW = 10
 BLOCK = 1_000_000  # windows broadcast together: about 150 MB of hashes, ids and words in a task
 
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # LETTER_WORD over UTF-8 bytes
+_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # words of lower-case UTF-8 text
 
 
 def _text(data: np.ndarray, words: Words, at: int, size: int) -> bytes:

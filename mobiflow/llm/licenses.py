@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobiflow.llm.words import LETTER_WORD
+from mobiflow.llm.words import LETTER_GAP
 
 #: Short phrases that count only where all their words stand consecutively, and their labels.
 PHRASES = {
@@ -40,8 +40,8 @@ COVERAGE = 0.7  # of a notice's word pairs
 
 
 def _words(text: Column) -> Column:
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), upper, lower), F.lit(LETTER_WORD), F.lit(0))
+    # lower() also changes letters beyond A-Z; of these only the Kelvin sign becomes a letter that templates have (k).
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), LETTER_GAP), "")
 
 
 def _pairs(words: str) -> Column:
@@ -71,7 +71,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     words = documents.select("doc_id", F.xxhash64("text").alias("key"), _words(F.col("text")).alias("words"))
     voters = words.select("doc_id", "key", F.size("words").alias("n_words"),
                           F.concat(F.array(F.lit(0).cast("long")), _pairs("words")).alias("pairs"))
-    votes = voters.select("doc_id", "key", "n_words", F.posexplode("pairs").alias("place", "pair"))
+    votes = voters.select("doc_id", "key", "n_words", F.posexplode_outer("pairs").alias("place", "pair"))
     # Position 0 of the array is the row's own mark, so word i stands at i + 1.
     document = ["doc_id", "key", "n_words"]
     hits = (votes.join(F.broadcast(_templates(documents)), "pair")

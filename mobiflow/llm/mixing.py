@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflow.llm.columns import unused_name
-from mobiflow.llm.words import SPACED_WORD
+from mobiflow.llm.words import SPACE
 from mobiflow.session import materialize
 
 EPOCHS = 3
@@ -29,7 +29,7 @@ GROUP = 2_000  # documents that a group of the sample holds on average
 
 
 def n_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")).cast("long")
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

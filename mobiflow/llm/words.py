@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The same two word definitions, as patterns for Spark's and Python's regular expressions.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-LETTER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words, as patterns for Spark's ``split``: white space, or (in lower-case texts) all ASCII
+# characters but letters and digits.
+SPACE = r"[\x20\x09-\x0D]+"
+LETTER_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PIECE = 1 << 20  # bytes hashed at a time; working memory is about 40 times this
 CHUNK = 4 << 20  # bytes of whole texts handed out together; a longer text comes alone
