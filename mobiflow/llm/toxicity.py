@@ -34,18 +34,26 @@ THRESHOLD = 0.3  # score from which a document counts as toxic
 #: Harmless phrases that contain words which are insults elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "sore loser rule", "stupid simple")
 
-# Letters of other scripts that look like Latin ones, then the Latin letters.  Small L and I look alike as well.
-_LOOKALIKES = str.maketrans("аеорсухіјѕԁһкмтвαορνικτυ" + "l", "aeopcyxijsdhkmtbaopviktu" + "i")
+# Letters of other scripts that look like Latin ones, then the Latin letters.
+_LOOKALIKES = str.maketrans("аеорсухіјѕԁһкмтвαορνικτυ", "aeopcyxijsdhkmtbaopviktu")
+_OTHER_SCRIPT = re.compile("[\u0370-\u052F]")
 _DIGITS = str.maketrans("0134578@$", "oieastbas")
-_WORD_WITH_DIGIT = re.compile(r"(?=[\w@$]*[^\W\d_])(?=[\w@$]*[\d@$])\w[\w@$]*\w")
-_GAP = re.compile(r"[\W_]+")
+_WORD = re.compile(r"[^\W_]+(?:[@$][^\W_]+)*")
+
+
+def _undisguised(word: str) -> str:
+    return word.translate(_DIGITS) if any(map(str.isalpha, word)) else word
 
 
 def fold(text: str) -> str:
-    """Lower-case words of a text in one canonical spelling, each between single spaces."""
-    text = text.lower()
-    text = _WORD_WITH_DIGIT.sub(lambda m: m[0].translate(_DIGITS), text).translate(_LOOKALIKES)
-    return f" {_GAP.sub(' ', text).strip()} "
+    """Lower-case words of a text in one canonical spelling, each between single spaces.
+
+    Small L and I look alike, as the digit 1 does to both; all become an I.
+    """
+    text = text.lower().replace("l", "i")
+    if _OTHER_SCRIPT.search(text):
+        text = text.translate(_LOOKALIKES)
+    return f" {' '.join([w if w.isalpha() else _undisguised(w) for w in _WORD.findall(text)])} "
 
 
 @dataclass(frozen=True)
