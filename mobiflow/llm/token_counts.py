@@ -1,34 +1,43 @@
 """Token counts of documents under a byte-level BPE tokenizer, without tokenizing the documents.
 
 The tokenizer splits a text into pre-tokens first and never merges across them.
-So a document's count is the sum, over its distinct pre-tokens, of how often
-they occur times how many pieces they have:
-
-1. Spark counts all pre-tokens of the corpus.  Each distinct one is tokenized
-   once, and only the number of its pieces is kept.
-2. Pre-tokens that make up at least ``1 / COMMON`` of all occurrences are sent to
-   every task.  By that definition there are at most ``COMMON`` of them.
-3. The documents' other pre-tokens are joined to the table of pieces by a
-   shuffle.  None of them is frequent, so no join key is hot.
+So a document's count is the sum of the pieces of its pre-tokens, and the
+pieces of a pre-token need counting only once:
+
+1. Spark counts all pre-tokens of the corpus.  Those that make up at least
+   ``1 / COMMON`` of all occurrences are tokenized once and sent to every task
+   with their number of pieces.  By that definition there are at most
+   ``COMMON`` of them.
+2. Each task joins this table to the pre-tokens of its documents.  The rare
+   ones that it lacks are tokenized once for many documents and then
+   remembered, ``REMEMBERED`` at most.  Sending them through a shuffle instead
+   would move more data than the corpus has.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mobiflow.llm.columns import only, with_text_columns
+from mobiflow.llm.words import texts_of
 from mobiflow.session import materialize
 
 COMMON = 1_000_000
-LONGEST_COMMON = 64  # characters; longer pre-tokens always take the join
+LONGEST_COMMON = 64  # characters; longer pre-tokens are never sent to all tasks
+REMEMBERED = 500_000  # rare pre-tokens that a task keeps, about 50 MB
 ENCODE = 10_000  # pre-tokens tokenized together
 
 #: How byte-level BPE splits text: contractions, letters, digits and other characters with at most one space, white space.
@@ -44,6 +53,12 @@ def _special_tokens(definition: str) -> list[str]:
     return [t["content"] for t in config["added_tokens"]]
 
 
+# PRE_TOKEN for ASCII texts, in the standard library's faster pattern language.
+_PLAIN = re.compile(PRE_TOKEN.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9").replace(" ?a-zA-Z+", " ?[a-zA-Z]+")
+                    .replace(" ?0-9+", " ?[0-9]+"), re.ASCII)
+_EXACT = regex.compile(PRE_TOKEN)
+
+
 class _Splitter:
     """Pre-tokens of a text, and the number of special tokens in it."""
 
@@ -51,10 +66,10 @@ class _Splitter:
         self.special = special
 
     def __call__(self, text: str) -> tuple[list[str], int]:
-        pattern = regex.compile(PRE_TOKEN)
+        pattern = _PLAIN if text.isascii() else _EXACT
         if not any(s in text for s in self.special):
             return pattern.findall(text), 0
-        parts = regex.split("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))), text)
+        parts = re.split("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))), text)
         return [p for part in parts for p in pattern.findall(part)], len(parts) - 1
 
 
@@ -69,20 +84,47 @@ def _pre_token_counts(documents: DataFrame, split: _Splitter) -> DataFrame:
     return documents.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
+def _pieces(definition: str, pre_tokens: list[str]) -> list[int]:
+    """Number of tokens of each pre-token."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = _tokenizer(definition)
+    return [len(e) for at in range(0, len(pre_tokens), ENCODE)
+            for e in tokenizer.encode_batch(pre_tokens[at:at + ENCODE], add_special_tokens=False)]
+
+
+@lru_cache(1)
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _with_pieces(counts: DataFrame, definition: str) -> DataFrame:
     """Adds the number of tokens of each distinct pre-token."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
-            for at in range(0, batch.num_rows, ENCODE):
-                part = batch.slice(at, ENCODE)
-                encoded = tokenizer.encode_batch(part.column("piece").to_pylist(), add_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([len(e) for e in encoded], pa.int64())],
-                                                 ["piece", "n", "tokens"])
-    return counts.mapInArrow(encode, "piece string, n long, tokens long")
+            found = _pieces(definition, batch.column("piece").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(found, pa.int64())], ["piece", "tokens"])
+    return counts.select("piece").mapInArrow(encode, "piece string, tokens long")
+
+
+class _PieceSums:
+    """Bytes and tokens of texts, from the table of common pre-tokens and those met on the way."""
+
+    def __init__(self, definition: str, split: _Splitter, common: Broadcast) -> None:
+        self.definition, self.split, self.common = definition, split, common
+        self.met: dict[str, int] = {}
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        found = [self.split(text) for text in texts_of(data, bounds)]
+        distinct = set().union(*(pieces for pieces, _ in found))
+        if not self.met or len(self.met) > len(self.common.value) + REMEMBERED:
+            self.met = dict(self.common.value)
+        new = list(distinct.difference(self.met))
+        self.met.update(zip(new, _pieces(self.definition, new), strict=True))
+        tokens = [special + sum(map(self.met.__getitem__, pieces)) for pieces, special in found]
+        return [pa.array(np.diff(bounds), pa.int64()), pa.array(tokens, pa.int64())]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -96,44 +138,11 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 1024) -
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     split = _Splitter(_special_tokens(definition))
-    pieces = materialize(_with_pieces(_pre_token_counts(documents, split), definition))
-    total = pieces.agg(F.sum("n")).first()[0] or 0
-    common = pieces.where((F.col("n") * COMMON >= total) & (F.length("piece") <= LONGEST_COMMON)).select("piece", "tokens")
-    known = documents.sparkSession.sparkContext.broadcast(dict(common.toPandas().itertuples(index=False, name=None)))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the tokens known already for each document, and one for each of its rarer pre-tokens."""
-        table = known.value
-        for batch in batches:
-            rows: list[tuple[int, str | None, int]] = []
-            for i, text in enumerate(batch.column("text")):
-                found, tokens = split(text.as_py() or "")
-                rare: Counter[str] = Counter()
-                for piece in found:
-                    if (n := table.get(piece)) is None:
-                        rare[piece] += 1
-                    else:
-                        tokens += n
-                rows.append((i, None, tokens))
-                rows.extend((i, piece, times) for piece, times in rare.items())
-            place, piece, times = zip(*rows, strict=True) if rows else ((), (), ())
-            place = pa.array(place, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(place) for c in ("doc_id", "key", "n_bytes")), pa.array(piece, pa.string()), pa.array(times, pa.int64())],
-                ["doc_id", "key", "n_bytes", "rare", "times"])
-
-    text = F.coalesce("text", F.lit(""))
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("key"),
-                             F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    parts = keyed.mapInArrow(look_up, "doc_id long, key long, n_bytes long, rare string, times long")
-    # Rows without a rare pre-token get a key of their own, so that they spread over all tasks of the join.
-    own = F.concat(F.lit("\0\0"), F.xxhash64("doc_id", "key").cast("string"))
-    joined = (parts.withColumn("join", F.coalesce("rare", own))
-              .join(pieces.select(F.col("piece").alias("join"), "tokens"), "join", "left"))
-    whole = F.col("rare").isNull()
-    summed = joined.groupBy("doc_id", "key", "n_bytes").agg(
-        F.sum(F.when(whole, F.col("times")).otherwise(F.col("times") * F.col("tokens"))).alias("tokens"),
-        F.count_if(whole).alias("rows"))
-    n_tokens = (F.col("tokens") / F.col("rows")).cast("long")
-    return (summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-            .select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit")))
+    counts = materialize(_pre_token_counts(documents, split))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = _with_pieces(counts.where((F.col("n") * COMMON >= total) & (F.length("piece") <= LONGEST_COMMON)), definition)
+    table = documents.sparkSession.sparkContext.broadcast(
+        dict(common.select("piece", "tokens").toPandas().itertuples(index=False, name=None)))
+    counted = with_text_columns(documents.select("doc_id", "text"), "count", "n_bytes long, n_tokens long",
+                                _PieceSums(definition, split, table))
+    return only(counted, ["doc_id"], "count").withColumn("over_limit", F.col("n_tokens") > limit)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.llm.columns import unused_name, with_text_columns
+from mobiflow.llm.words import texts_of
 
 SAMPLE = 20_000  # labelled documents used to learn the lexicon and the curve
 LEXICON = 5_000  # words with the largest evidence that a lexicon may hold
@@ -89,21 +90,16 @@ class Lexicon:
         return {k: v for k, v in self.__dict__.items() if k != "automaton"}
 
 
-def _texts(data: np.ndarray, bounds: np.ndarray) -> list[str]:
-    raw, start = data[bounds[0]:bounds[-1]].tobytes(), bounds[0]
-    return [raw[a - start:b - start].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-
 def _with_evidence(documents: DataFrame, lexicon: Lexicon, name: str) -> DataFrame:
     def measure(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-        found = np.array([lexicon.evidence(text) for text in _texts(data, bounds)]).reshape(-1, 2)
+        found = np.array([lexicon.evidence(text) for text in texts_of(data, bounds)]).reshape(-1, 2)
         return [pa.array(found[:, 0]), pa.array(found[:, 1])]
     return with_text_columns(documents, name, "total double, density double", measure)
 
 
 def _contexts(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     pairs = []
-    for text in _texts(data, bounds):
+    for text in texts_of(data, bounds):
         words = fold(text).split()
         pairs.append([f"{b} {a}" for a, b in set(zip(["", *words], words, strict=False))])
     return [pa.array(pairs, pa.list_(pa.string()))]

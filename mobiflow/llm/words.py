@@ -58,9 +58,9 @@ _SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 _LETTER = (_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122))
 _LETTER_FOLDED = _LETTER | ((_BYTES >= 65) & (_BYTES <= 90))
 
-SPACED = _values(_SPACED, lower=False)  # SPACED_WORD of the text as it is
-SPACED_FOLDED = _values(_SPACED, lower=True)  # SPACED_WORD after A-Z became a-z
-LETTERS_FOLDED = _values(_LETTER_FOLDED, lower=True)  # LETTER_WORD after A-Z became a-z
+SPACED = _values(_SPACED, lower=False)  # runs without white space, as they are
+SPACED_FOLDED = _values(_SPACED, lower=True)  # the same after A-Z became a-z
+LETTERS_FOLDED = _values(_LETTER_FOLDED, lower=True)  # letters, digits and all other non-ASCII characters, after A-Z became a-z
 LINES = _values(_BYTES != 10, lower=False)  # whole lines as one "word" each
 
 
@@ -96,6 +96,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), offsets
 
 
+def texts_of(data: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The rows ``data[bounds[i]:bounds[i + 1]]`` as strings."""
+    raw, start = data[bounds[0]:bounds[-1]].tobytes(), bounds[0]
+    return [raw[a - start:b - start].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def chunks(offsets: np.ndarray, limit: int = CHUNK) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes each, or of a single longer row."""
     lo = 0
