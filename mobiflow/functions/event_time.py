@@ -25,10 +25,10 @@ def file_day_code(src_file: Column) -> Column:
 
 
 def file_day(src_file: Column, year: int = 2015) -> Column:
-    """The file's day as a date of the study year."""
+    """The file's day as a date of the study year; null for files with another kind of name."""
     code = file_day_code(src_file)
     return F.try_make_timestamp_ntz(
-        F.lit(year), F.substring(code, 1, 2).cast("int"), F.substring(code, 3, 2).cast("int"),
+        F.lit(year), F.substring(code, 1, 2).try_cast("int"), F.substring(code, 3, 2).try_cast("int"),
         F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 

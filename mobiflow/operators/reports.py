@@ -96,7 +96,7 @@ def schema_validation_report(events: DataFrame, id_map: DataFrame, residences: D
     header = et.is_header(F.col("fecha"))
     ev = events.agg(
         F.sum(header.cast("long")).alias("header_line"),
-        F.sum((~header & (F.col("lat").isNull() | F.col("lon").isNull())).cast("long")).alias("null_position"))
+        F.sum((F.col("lat").isNull() | F.col("lon").isNull()).cast("long")).alias("null_position"))
     bad = quarantine_bad_events(events).agg(F.count(F.lit(1)).alias("bad_time"))
     ids = id_map.agg((F.count(F.lit(1)) - F.count_distinct("old_device_id_str")).alias("duplicate_key"))
     res = residences.agg(
@@ -258,7 +258,7 @@ SELECT 'xdr_events' AS table_name, 'header_line' AS rule,
        (SELECT count(*) FROM xdr_events WHERE fecha = 'fecha') AS violations
 UNION ALL SELECT 'xdr_events', 'bad_time', (SELECT n FROM bad)
 UNION ALL SELECT 'xdr_events', 'null_position',
-       (SELECT count(*) FROM xdr_events WHERE fecha IS DISTINCT FROM 'fecha' AND (lat IS NULL OR lon IS NULL))
+       (SELECT count(*) FROM xdr_events WHERE (lat IS NULL OR lon IS NULL))
 UNION ALL SELECT 'device_ids', 'duplicate_key',
        (SELECT count(*) - count(DISTINCT old_device_id_str) FROM device_ids)
 UNION ALL SELECT 'residences', 'unknown_home', (SELECT count(*) FROM residences WHERE home = -1)

@@ -1,6 +1,7 @@
 """Restart and incremental behaviour: study reruns, streaming resumes, file round trips."""
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,38 @@ def test_merge_new_days_equals_study(spark, small):
     assert rows(daily.collect()) == rows(jobs.daily_od_flows(spark, small).collect())
 
 
+def test_merge_empties_windows_and_days(spark, small):
+    """A corrected day moves its only flow to another window; another corrected day has no movers left."""
+    columns = "day date, start_hour int, end_hour int, lat_o double, lon_o double, lat_d double, lon_d double, grp int, flow_count long"
+    template = jobs.daily_od_flows(spark, small)
+    kinds = dict(template.dtypes)
+
+    def flows(*records):
+        df = spark.createDataFrame([(d, s, e, -33.4, -70.6, -33.5, -70.5, 1, 1) for d, s, e in records], columns)
+        return df.select(*[(F.col(c) if c in df.columns else F.lit(3)).cast(kinds[c]).alias(c) for c in template.columns])
+    out, (a, b) = tempfile.mkdtemp(prefix="merge-"), (date(2015, 3, 2), date(2015, 3, 3))
+    study.merge_new_days(spark, f"{out}/d", f"{out}/s", flows((a, 4, 5), (b, 4, 5)))
+    merged = study.merge_new_days(spark, f"{out}/d", f"{out}/s", flows((a, 6, 7)), [a, b])
+    assert [(r["start_hour"], r["end_hour"], r["flow_count"]) for r in merged.collect()] == [(6, 7, 1)]
+
+
+def test_late_files_and_stops_equal_a_full_run(spark, small, monkeypatch):
+    """Half of the files come after the first run, and the second run stops once the daily flows are written."""
+    x = jobs.Inputs(spark, small)
+    calendar = x.calendar.filter(F.col("month") == 3)
+    out = tempfile.mkdtemp(prefix="study-")
+    late = F.xxhash64("src_file") % 2 == 0
+
+    def run(events, folder):
+        return study.run_study(spark, events, x.id_map, x.residences, x.scores, calendar, folder, (5,))
+    run(x.events.filter(~late), out)
+    with monkeypatch.context() as stop:
+        stop.setattr(fl, "study_from_daily", lambda daily: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(x.events, out)
+    assert rows(run(x.events, out).collect()) == rows(run(x.events, tempfile.mkdtemp(prefix="study-")).collect())
+
+
 def test_stream_resumes_without_loss_or_duplicates(spark, small):
     x = jobs.Inputs(spark, small)
     src = tempfile.mkdtemp(prefix="arrivals-")
