@@ -8,7 +8,7 @@ same second, in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions import event_time as et
@@ -85,12 +85,17 @@ def build_pings(events: DataFrame, id_map: DataFrame, calendar: DataFrame, day_t
             .select("month", "day", "device_id", "ts", "src_file", "line_no", "hour", "lat", "lon"))
 
 
-def last_ping_per_hour(pings: DataFrame) -> DataFrame:
-    """Position of the last ping (by ts, src_file, line_no) of every device-day-hour seen."""
-    order = F.struct("ts", "src_file", "line_no")
-    return (pings.groupBy("day", "device_id", "hour")
-            .agg(F.max_by(F.struct("lat", "lon"), order).alias("pos"))
-            .select("day", "device_id", "hour", "pos.lat", "pos.lon"))
+def order_within_hour(ts: Column, src_file: Column, line_no: Column) -> Column:
+    """One number that orders the pings of a file day and event hour by second, file number and line.
+
+    A fixed-width key lets Spark reduce raw lines in hash tables; a struct of
+    the three columns would make it sort them all.  The number has room for a
+    million files a day and two billion lines a file.  A file without a number
+    comes before the numbered ones, and a missing line number before line 0.
+    """
+    second = (F.minute(ts) * 60 + F.second(ts)).cast("long")
+    file = F.coalesce(F.regexp_extract(src_file, r"new_geo_data_[0-9]{4}_([0-9]{1,6})", 1).try_cast("long") + 1, F.lit(0))
+    return second * 2**51 + file * 2**31 + F.coalesce(line_no + 1, F.lit(0))
 
 
 # Independent statements in DuckDB SQL over tables registered under their own names.

@@ -15,9 +15,8 @@ range sort instead, which splits large groups over many tasks:
 4. position = rows in earlier tasks + (id - first id of the group in the task) + 1.
 
 The per-(group, task) table has at most ``groups + tasks`` rows, because each
-task holds a contiguous range of the order.  It is broadcast back only when
-its measured size is under ``broadcast_limit`` rows; otherwise it is joined
-by a shuffle on (task, keys).
+task holds a contiguous range of the order.  It is written to the shared
+folder, so that Spark broadcasts it or not by the size of its files.
 """
 
 from __future__ import annotations
@@ -27,13 +26,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobiflow.session import materialize
+from mobiflow.session import materialize, stored
 
-BROADCAST_LIMIT = 1_000_000
 
-
-def positions_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos",
-                     broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def positions_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos") -> DataFrame:
     """``df`` plus column ``name``: 1-based position of each row within its ``keys`` group by ``order``.
 
     ``order`` must be a total order within each group (ties make positions
@@ -45,11 +41,9 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], name:
                                         F.monotonically_increasing_id().alias("_rid")))
     per_task = tagged.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(per_task.select(
+    offsets = stored(per_task.select(
         *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("_task").alias("_otask"), "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    if offsets.count() <= broadcast_limit:
-        offsets = F.broadcast(offsets)
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")), "offsets")
     cond = reduce(lambda a, b: a & b,
                   [tagged[k].eqNullSafe(offsets[f"_key_{i}"]) for i, k in enumerate(keys)],
                   tagged["_task"] == offsets["_otask"])

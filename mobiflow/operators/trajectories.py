@@ -23,9 +23,28 @@ from mobiflow.operators import pings as pg
 
 
 def _hourly(pings: DataFrame, key: str = "device_id") -> DataFrame:
-    entry = F.struct(F.struct("ts", "src_file", "line_no").alias("o"), F.struct("lat", "lon").alias("p"))
-    return (pings.groupBy("month", "day", key, "hour")
-            .agg(F.max(entry).alias("last"), F.min(entry).alias("first")))
+    """Last and first position per key, file day, event day and hour.
+
+    Every column has a fixed width, so raw lines are reduced by a hash
+    aggregation.  Late lines bring a second event day into a few file days.
+    """
+    at = pg.order_within_hour(F.col("ts"), F.col("src_file"), F.col("line_no"))
+    lines = pings.select("month", "day", key, F.col("ts").cast("date").alias("event_day"), "hour", "lat", "lon", at.alias("at"))
+    ends = lines.groupBy("month", "day", key, "event_day", "hour").agg(
+        F.max("at").alias("last_at"), F.max_by("lat", "at").alias("last_lat"), F.max_by("lon", "at").alias("last_lon"),
+        F.min("at").alias("first_at"), F.min_by("lat", "at").alias("first_lat"), F.min_by("lon", "at").alias("first_lon"))
+
+    def entry(end: str):
+        order = F.struct("event_day", "hour", F.col(f"{end}_at").alias("at"))
+        place = F.struct(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lon").alias("lon"))
+        return F.struct(order.alias("o"), place.alias("p")).alias(end)
+    return ends.select("month", "day", key, "hour", entry("last"), entry("first"))
+
+
+def _per_device_hour(entries: DataFrame) -> DataFrame:
+    """One entry per device-day-hour, from the few that event days and device keys leave."""
+    return (entries.repartition("month", "device_id").groupBy("month", "day", "device_id", "hour")
+            .agg(F.max("last").alias("last"), F.min("first").alias("first")))
 
 
 def build_trajectories(pings: DataFrame) -> DataFrame:
@@ -38,23 +57,29 @@ def build_trajectories(pings: DataFrame) -> DataFrame:
     # day-level aggregation and the later join to monthly groups alike, so
     # the trajectories themselves are never shuffled again.  A hot device
     # brings at most 24 rows per day here, after the map-side hourly reduce.
-    return _trajectories_of(_hourly(pings).repartition("month", "device_id"))
+    return _trajectories_of(_per_device_hour(_hourly(pings)))
 
 
-def trajectories_from_lines(lines: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Trajectories from study-day lines still keyed by device key (see ``pings.study_lines``).
+def hourly_entries(lines: DataFrame, id_map: DataFrame) -> DataFrame:
+    """First and last position of each device-day-hour, from lines still keyed by device key (see ``pings.study_lines``).
 
     Lines are reduced to one row per key, day and hour before the id map is
     joined, so even a key carrying a large share of all events (a network
     probe) reaches the join with at most 24 rows per day.  The entries of all
     keys of one device are then reduced again per hour; max and min are
-    associative, so the result equals :func:`build_trajectories` on the pings.
+    associative, so nothing is lost.
     """
-    by_key = _hourly(lines, "device_id_str")
-    remapped = pg.remap_device_ids(by_key, id_map).repartition("month", "device_id")
-    hourly = (remapped.groupBy("month", "day", "device_id", "hour")
-              .agg(F.max("last").alias("last"), F.min("first").alias("first")))
-    return _trajectories_of(hourly)
+    return _per_device_hour(pg.remap_device_ids(_hourly(lines, "device_id_str"), id_map))
+
+
+def trajectories_from_lines(lines: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Equals :func:`build_trajectories` on the pings of these lines."""
+    return _trajectories_of(hourly_entries(lines, id_map))
+
+
+def last_ping_per_hour(hourly: DataFrame) -> DataFrame:
+    """Position of the last ping of every device-day-hour seen, from :func:`hourly_entries`."""
+    return hourly.select("day", "device_id", "hour", "last.p.lat", "last.p.lon")
 
 
 def _trajectories_of(hourly: DataFrame) -> DataFrame:
@@ -64,7 +89,7 @@ def _trajectories_of(hourly: DataFrame) -> DataFrame:
                                                          F.col("last.p").alias("p")))).alias("hl"),
                     F.min("first").alias("first")))
     hl = F.col("hl")
-    entry_type = "struct<o:struct<ts:timestamp_ntz,src_file:string,line_no:bigint>,p:struct<lat:double,lon:double>>"
+    entry_type = "struct<o:struct<event_day:date,hour:int,at:bigint>,p:struct<lat:double,lon:double>>"
     init = F.struct(F.lit(1).alias("i"), F.lit(None).cast(entry_type).alias("best"),
                     F.array().cast("array<struct<lat:double,lon:double>>").alias("slots"))
 
@@ -110,9 +135,9 @@ def device_day_mobility(traj: DataFrame) -> DataFrame:
         (F.array_min(moved) + 1).cast("int").alias("first_move_hour"))
 
 
-def trajectory_coverage(pings: DataFrame) -> DataFrame:
-    """How many device-days of each study day were observed in 1..24 distinct hours."""
-    per_day = pings.groupBy("day", "device_id").agg(F.count_distinct("hour").cast("int").alias("observed"))
+def trajectory_coverage(hourly: DataFrame) -> DataFrame:
+    """How many device-days of each study day were observed in 1..24 distinct hours, from :func:`hourly_entries`."""
+    per_day = hourly.groupBy("day", "device_id").agg(F.count(F.lit(1)).cast("int").alias("observed"))
     return per_day.groupBy("day", "observed").agg(F.count(F.lit(1)).alias("device_days"))
 
 

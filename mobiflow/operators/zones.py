@@ -26,7 +26,7 @@ from mobiflow.functions import h3cells, hexgrid
 from mobiflow.functions.geo import inside, with_geodesic_km
 from mobiflow.operators.positions import positions_within
 from mobiflow.schemas import WINDOW_KEYS
-from mobiflow.session import materialize
+from mobiflow.session import materialize, stored
 
 ZONE_FLOW_COLUMNS = [*WINDOW_KEYS, "res", "zone_o", "zone_d", "grp", "flow_count",
                      "distance_km", "norm_total", "norm_group"]
@@ -72,32 +72,38 @@ def assign_hex_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS,
     return hex_zone_table(antenna_points(scores, bounds), resolutions)
 
 
-# Point-to-zone tables up to this many rows are broadcast to the flows; larger ones are shuffle-joined.
-BROADCAST_ZONE_ROWS = 2_000_000
+def numbered_zones(zone_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The zones of a point-to-zone table with a number each, and the points with their zone's number.
 
+    Columns: ``id, res, zone, centre_lat, centre_lon`` and ``lat, lon, res, id``.
+    A zone given with several centres has the smallest one.
+    """
+    zone_table = materialize(zone_table)
+    zones = zone_table.groupBy("res", "zone").agg(F.min(F.struct("centre_lat", "centre_lon")).alias("centre"))
+    zones = stored(zones.select(F.monotonically_increasing_id().alias("id"), "res", "zone", "centre.*"), "zones")
+    points = zone_table.select("lat", "lon", "res", "zone").join(zones.select("id", "res", "zone"), ["res", "zone"])
+    return zones, stored(points.select("lat", "lon", "res", "id"), "zone-points")
 
-def zone_pairs(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
-    """Flows with both ends zoned at every resolution of the table, summed per zone pair.
 
-    Columns: window, res, zone_o, zone_d, grp, flow_count, and both centres.
-    Ends without a zone drop.  The zone table is materialised and its size
-    checked: a small one is broadcast so the flows are never shuffled for the
-    joins, a large one falls back to shuffle joins.
+def zone_pairs(flows: DataFrame, points: DataFrame) -> DataFrame:
+    """Flows with both ends zoned at every resolution of ``points``, summed per pair of zone numbers.
+
+    Columns: window, res, o, d, grp, flow_count.  Ends without a zone drop.
+    Only numbers are grouped and shuffled; :func:`with_zone_names` adds the rest.
     """
-    zone_table = materialize(zone_table)
-    if zone_table.count() <= BROADCAST_ZONE_ROWS:
-        zone_table = F.broadcast(zone_table)
-    zo = zone_table.select(F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"), "res",
-                           F.col("zone").alias("zone_o"), F.col("centre_lat").alias("clat_o"),
-                           F.col("centre_lon").alias("clon_o"))
-    zd = zone_table.select(F.col("lat").alias("_zlat"), F.col("lon").alias("_zlon"), F.col("res").alias("_zres"),
-                           F.col("zone").alias("zone_d"), F.col("centre_lat").alias("clat_d"),
-                           F.col("centre_lon").alias("clon_d"))
-    joined = (flows.join(zo, ["lat_o", "lon_o"])
-              .join(zd, (F.col("lat_d") == F.col("_zlat")) & (F.col("lon_d") == F.col("_zlon"))
-                    & (F.col("res") == F.col("_zres"))))
-    keys = [*WINDOW_KEYS, "res", "zone_o", "zone_d", "grp", "clat_o", "clon_o", "clat_d", "clon_d"]
-    return joined.groupBy(*keys).agg(F.sum("flow_count").cast("long").alias("flow_count"))
+    o = points.select(F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"), "res", F.col("id").alias("o"))
+    d = points.select(F.col("lat").alias("lat_d"), F.col("lon").alias("lon_d"), "res", F.col("id").alias("d"))
+    joined = flows.join(o, ["lat_o", "lon_o"]).join(d, ["lat_d", "lon_d", "res"])
+    return joined.groupBy(*WINDOW_KEYS, "res", "o", "d", "grp").agg(F.sum("flow_count").cast("long").alias("flow_count"))
+
+
+def with_zone_names(pairs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zone pairs with ``zone_o``, ``zone_d`` and both centres in place of the numbers."""
+    for end in ("o", "d"):
+        pairs = pairs.join(zones.select(
+            F.col("id").alias(end), F.col("zone").alias(f"zone_{end}"), F.col("centre_lat").alias(f"clat_{end}"),
+            F.col("centre_lon").alias(f"clon_{end}")), end).drop(end)
+    return pairs
 
 
 def with_shares(zoned: DataFrame, part_keys=("start_hour", "end_hour", "res")) -> DataFrame:
@@ -128,11 +134,14 @@ def zone_flows(flows: DataFrame, zone_table: DataFrame) -> DataFrame:
     The summed zone pairs are read twice, for the totals and for the rows
     themselves, so they are checkpointed once: the zoning and the sums do not
     run again for the second read, and the lineage ends before the shares.
+    Distances are computed on the rows: looking them up in a table of distinct
+    pairs would shuffle all rows once more, which costs more than the formula.
     """
-    pairs = materialize(zone_pairs(flows, zone_table))
-    pairs = with_geodesic_km(pairs, "_centre_km", "clat_o", "clon_o", "clat_d", "clon_d")
+    zones, points = numbered_zones(zone_table)
+    shared = with_shares(materialize(zone_pairs(flows, points)))
+    pairs = with_geodesic_km(with_zone_names(shared, zones), "_centre_km", "clat_o", "clon_o", "clat_d", "clon_d")
     dist = F.when(F.col("zone_o") == F.col("zone_d"), F.lit(0.0)).otherwise(F.col("_centre_km"))
-    return with_shares(pairs.withColumn("distance_km", dist)).select(*ZONE_FLOW_COLUMNS)
+    return pairs.withColumn("distance_km", dist).select(*ZONE_FLOW_COLUMNS)
 
 
 def _zoned_points(flows: DataFrame, points: DataFrame | None):
@@ -261,15 +270,18 @@ def group_distance_profile(flows: DataFrame) -> DataFrame:
         F.max("_d").alias("max_km"))
 
 
-def approx_distinct_movers_by_zone(movers: DataFrame, zone_table: DataFrame, res: int = 7,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per window and zone pair at one resolution (HyperLogLog++)."""
+def approx_distinct_movers_by_zone(movers: DataFrame, zone_table: DataFrame, res: int = 7) -> DataFrame:
+    """Approximate distinct devices per window and zone pair at one resolution.
+
+    Most pairs have few devices, so the sketch is one that stays small until a
+    group needs its full 4,096 registers (a standard error of 1.6 %).
+    """
     table = zone_table.filter(F.col("res") == res).select("lat", "lon", "zone")
     zo = table.select(F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"), F.col("zone").alias("zone_o"))
     zd = table.select(F.col("lat").alias("lat_d"), F.col("lon").alias("lon_d"), F.col("zone").alias("zone_d"))
     x = movers.join(zo, ["lat_o", "lon_o"]).join(zd, ["lat_d", "lon_d"])
     return x.groupBy(*WINDOW_KEYS, "zone_o", "zone_d").agg(
-        F.greatest(F.approx_count_distinct("device_id", rsd), F.lit(1)).cast("long").alias("approx_devices"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", 12)), F.lit(1)).cast("long").alias("approx_devices"))
 
 
 def weekday_weekend_comparison(week_flows: DataFrame, weekend_flows: DataFrame, n_week_days,
@@ -284,8 +296,9 @@ def weekday_weekend_comparison(week_flows: DataFrame, weekend_flows: DataFrame,
     tagged = tagged.filter(F.col("grp").isNotNull())
     tagged, points = _zoned_points(tagged, points)
     table = hex_zone_table(points, [res])
-    zoned = zone_pairs(tagged.withColumn("grp", F.col("_wk").cast("int")), table)
-    agg = zoned.groupBy(*WINDOW_KEYS, "zone_o", "zone_d").agg(
+    zones, numbered = numbered_zones(table)
+    zoned = zone_pairs(tagged.withColumn("grp", F.col("_wk").cast("int")), numbered)
+    agg = with_zone_names(zoned, zones).groupBy(*WINDOW_KEYS, "zone_o", "zone_d").agg(
         F.sum(F.when(F.col("grp") == 1, F.col("flow_count")).otherwise(0)).alias("wk"),
         F.sum(F.when(F.col("grp") == 0, F.col("flow_count")).otherwise(0)).alias("we"))
     week_daily = F.col("wk") / F.lit(n_week_days).cast("double")

@@ -38,6 +38,9 @@ class Inputs:
     def groups(self) -> DataFrame:
         return gr.build_device_groups(self.residences, self.scores)
 
+    def hourly_entries(self, day_type: str = "week") -> DataFrame:
+        return tr.hourly_entries(pg.study_lines(self.events, self.calendar, day_type), self.id_map)
+
     def trajectories(self, day_type: str = "week") -> DataFrame:
         return tr.trajectories_from_lines(pg.study_lines(self.events, self.calendar, day_type), self.id_map)
 
@@ -169,7 +172,7 @@ def build_trajectories(spark, data_dir):
 
 
 def last_ping_per_hour(spark, data_dir):
-    return pg.last_ping_per_hour(Inputs(spark, data_dir).pings())
+    return tr.last_ping_per_hour(Inputs(spark, data_dir).hourly_entries())
 
 
 def export_trajectories_wide_rows(spark, data_dir):
@@ -181,7 +184,7 @@ def device_day_mobility(spark, data_dir):
 
 
 def trajectory_coverage(spark, data_dir):
-    return tr.trajectory_coverage(Inputs(spark, data_dir).pings())
+    return tr.trajectory_coverage(Inputs(spark, data_dir).hourly_entries())
 
 
 def hourly_active_devices(spark, data_dir):

@@ -61,3 +61,15 @@ def materialize(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` to the shared folder and read it back.
+
+    For small tables that are joined to large ones: the planner sees the size
+    of the files, and so broadcasts the table only below the session's
+    threshold.  A checkpoint keeps the estimate made for the plan before it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

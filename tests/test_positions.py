@@ -16,11 +16,20 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
-def test_positions_match_row_number(spark, broadcast_limit):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_positions_match_row_number(spark, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        _check_positions(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _check_positions(spark):
     df = spark.createDataFrame(_rows(), "a int, b int, dist double, zone string").repartition(5)
     order = [F.col("dist").asc_nulls_last(), F.col("zone").asc_nulls_last()]
-    got = positions_within(df, ["a", "b"], order, broadcast_limit=broadcast_limit)
+    got = positions_within(df, ["a", "b"], order)
     w = Window.partitionBy("a", "b").orderBy(*order)
     want = df.withColumn("pos", F.row_number().over(w))
     assert got.columns == want.columns
