@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS
+from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, StudyConfig
 from mobiflow.operators import flows as fl
 from mobiflow.operators import groups as gr
 from mobiflow.operators import pings as pg
@@ -372,6 +372,14 @@ def mobility_study(spark, data_dir, out_dir: str | None = None):
     return run_study(spark, x.events, x.id_map, x.residences, x.scores, x.calendar, out)
 
 
+def study_from_files(spark, folder, calendar, out_dir: str, config: StudyConfig = StudyConfig()):
+    """Whole study from a folder of delivered CSV files (see ``mobiflow.sources.deliveries``)."""
+    from mobiflow.plans.study import run_study
+    from mobiflow.sources import deliveries
+    return run_study(spark, deliveries.events(spark, folder), deliveries.id_map(spark, folder),
+                     deliveries.residences(spark, folder), deliveries.antenna_scores(spark, folder), calendar, out_dir, config)
+
+
 def incremental_study_refresh(spark, data_dir, out_dir: str | None = None):
     """Resume or refresh a study folder: only partitions not committed are computed and written."""
     return mobility_study(spark, data_dir, out_dir)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from mobiflow.config import StudyConfig
 from mobiflow.operators import flows as fl
 from mobiflow.plans import jobs
 from mobiflow.plans import study
@@ -75,7 +76,7 @@ def test_late_files_and_stops_equal_a_full_run(spark, small, monkeypatch):
     late = F.xxhash64("src_file") % 2 == 0
 
     def run(events, folder):
-        return study.run_study(spark, events, x.id_map, x.residences, x.scores, calendar, folder, (5,))
+        return study.run_study(spark, events, x.id_map, x.residences, x.scores, calendar, folder, StudyConfig(resolutions=(5,)))
     run(x.events.filter(~late), out)
     with monkeypatch.context() as stop:
         stop.setattr(fl, "study_from_daily", lambda daily: 1 / 0)
@@ -130,6 +131,48 @@ def test_zone_flow_files_round_trip(spark, small):
     assert rows(back.collect()) == rows(want.collect())
 
 
+def test_zone_flow_positions_follow_the_files(spark):
+    """A window split over several files is numbered as written, not by sorting the rows again."""
+    out = os.path.join(tempfile.mkdtemp(prefix="zone-files-"), "flows")
+    n = 5000
+    flows = spark.range(n).select(
+        F.lit("a").alias("zone_o"), F.col("id").cast("string").alias("zone_d"), F.lit(1).alias("grp"), F.lit(1).cast("long").alias("flow_count"),
+        (F.col("id") * 7 % n).cast("double").alias("distance_km"), F.lit(0.5).alias("norm_total"), F.lit(0.5).alias("norm_group"),
+        F.lit(7).alias("res"), F.lit(0).alias("start_hour"), F.when(F.col("id") < n - 3, 1).otherwise(2).alias("end_hour"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that few rows are written by several tasks
+    try:
+        files.export_zone_flow_files(flows, out)
+    finally:
+        spark.conf.set(coalesce, "true")
+    folder = f"{out}/res=7/start_hour=0/end_hour=1"
+    parts = sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
+    assert len(parts) > 1
+    written = [line.split(",")[1] for f in parts for line in open(f"{folder}/{f}").read().splitlines()[1:]]
+    back = files.read_zone_flow_files(spark, out).where("end_hour = 1").orderBy("pos").collect()
+    assert [r["pos"] for r in back] == list(range(1, n - 2))
+    assert [r["zone_d"] for r in back] == written
+    assert [r["distance_km"] for r in back] == sorted(r["distance_km"] for r in back)
+
+
+def test_study_from_delivered_files(spark, small):
+    """A folder of CSV files gives the same quintile zone flows as the tables."""
+    x = jobs.Inputs(spark, small)
+    folder, calendar = tempfile.mkdtemp(prefix="delivery-"), x.calendar.filter(F.col("month") == 3)
+    columns = [c for c in x.events.columns if c not in ("src_file", "line_no")]
+    for name, lines in x.events.toPandas().sort_values("line_no").groupby("src_file"):
+        lines[columns].to_csv(f"{folder}/{name}", header=False, index=False)
+    x.id_map.toPandas().to_csv(f"{folder}/users_oldid_2_newid.csv", sep=";", index=False)
+    for month, homes in x.residences.toPandas().groupby("month"):
+        homes.drop(columns="month").astype({"home": "Int64"}).to_csv(f"{folder}/residence_estimation_mfl_{month:02}.csv", sep=";", index=False)
+    x.scores.toPandas().to_csv(f"{folder}/data_ch_ismt.csv", index=False)
+    config = StudyConfig(group_col="quintile", resolutions=(6,))
+    got = jobs.study_from_files(spark, folder, calendar, tempfile.mkdtemp(prefix="study-"), config)
+    want = study.run_study(spark, x.events, x.id_map, x.residences, x.scores, calendar, tempfile.mkdtemp(prefix="study-"), config)
+    assert want.count() > 0
+    assert rows(got.collect()) == rows(want.collect())
+
+
 def test_approx_groups_within_rank_error(spark, data_root):
     d = f"{data_root}/sf0.01"
     exact = jobs.build_device_groups(spark, d).select("month", "device_id", "score", "quartile")
