@@ -72,3 +72,19 @@ TRAJECTORIES = T.StructType([
 
 OD_KEYS = ["lat_o", "lon_o", "lat_d", "lon_d", "grp"]
 WINDOW_KEYS = ["start_hour", "end_hour"]
+
+STUDY_FLOWS = T.StructType([
+    *[T.StructField(c, T.IntegerType()) for c in WINDOW_KEYS],
+    *[T.StructField(c, T.DoubleType()) for c in OD_KEYS[:4]],
+    T.StructField("grp", T.IntegerType()),
+    T.StructField("flow_count", T.LongType()),
+])
+
+ZONE_FLOWS = T.StructType([
+    *[T.StructField(c, T.IntegerType()) for c in [*WINDOW_KEYS, "res"]],
+    T.StructField("zone_o", T.StringType()),
+    T.StructField("zone_d", T.StringType()),
+    T.StructField("grp", T.IntegerType()),
+    T.StructField("flow_count", T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in ["distance_km", "norm_total", "norm_group"]],
+])

@@ -85,6 +85,37 @@ def test_late_files_and_stops_equal_a_full_run(spark, small, monkeypatch):
     assert rows(run(x.events, out).collect()) == rows(run(x.events, tempfile.mkdtemp(prefix="study-")).collect())
 
 
+def test_late_and_corrected_residences_equal_a_full_run(spark, small, monkeypatch):
+    """Residences of one month come after its events, and are corrected later; a stop between groups and flows is made good."""
+    x = jobs.Inputs(spark, small)
+    calendar = x.calendar.filter(F.col("month").isin(3, 5) & (F.dayofmonth("study_date") < 12))
+    out = tempfile.mkdtemp(prefix="study-")
+    corrected = x.residences.filter((F.col("month") != 5) | (F.col("ID") % 3 != 0))
+
+    def run(residences, folder):
+        return study.run_study(spark, x.events, x.id_map, residences, x.scores, calendar, folder, StudyConfig(resolutions=(5,)))
+    run(x.residences.filter(F.col("month") == 3), out)
+    full = rows(run(x.residences, tempfile.mkdtemp(prefix="study-")).collect())
+    with monkeypatch.context() as stop:
+        stop.setattr(fl, "daily_od_flows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(corrected, out)
+    assert rows(run(x.residences, out).collect()) == full
+    got = rows(run(corrected, out).collect())
+    assert got == rows(run(corrected, tempfile.mkdtemp(prefix="study-")).collect()) != full
+
+
+def test_study_before_any_residences(spark, small):
+    """Without residences there are no flows yet; they follow when the residences arrive."""
+    x = jobs.Inputs(spark, small)
+    calendar, out = x.calendar.filter("month = 3 and dayofmonth(study_date) < 12"), tempfile.mkdtemp(prefix="study-")
+
+    def run(residences):
+        return study.run_study(spark, x.events, x.id_map, residences, x.scores, calendar, out, StudyConfig(resolutions=(5,)))
+    assert run(x.residences.limit(0)).count() == 0
+    assert run(x.residences).count() > 0
+
+
 def test_stream_resumes_without_loss_or_duplicates(spark, small):
     x = jobs.Inputs(spark, small)
     src = tempfile.mkdtemp(prefix="arrivals-")
