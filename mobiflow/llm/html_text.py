@@ -2,7 +2,8 @@
 
 A page is read into a tree of its block elements.  Elements that are never part
 of an article by their tag, role or class (menus, footers, adverts, comments
-and so on) are left out.  Each remaining element has a density: characters
+and so on) are left out, but not a form or a part named for the layout that wraps
+the article or most of the text (``_leave_out``).  Each remaining element has a density: characters
 outside links per block element.  The element whose children's densities add up
 to most holds the article; if it lies inside an ``article`` or ``main``
 element, that whole element is taken.  The lowest density on the way from the
@@ -36,6 +37,9 @@ BOILERPLATE_ROLES = set("banner complementary contentinfo dialog form menu menub
 BOILERPLATE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo related replies share
 sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Of these, parts that can hold more text than a short article.
+_WORDY_NAMES = set("""ad advert advertisement comment comments consent cookie cookies disqus footer newsletter notice notices popup promo related
+replies sponsored""".split())
 _NEVER_DROPPED = {"html", "body", "main", "article"}
 _WHOLE_NAMES = {"header", "site-header", "page-header"}
 _VOID = {"hr"}
@@ -48,11 +52,17 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-@dataclass(slots=True)
+#: How surely an element is no part of the article: not at all, unless it wraps the article, the same for wordy parts, always.
+_TEXT, _LAYOUT, _WORDY, _NEVER = range(4)
+
+
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     parent: _Element | None
+    kind: int
     dropped: bool
+    holds_article: bool = False
     children: list[_Element] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -63,30 +73,36 @@ class _Element:
         return (self.chars - self.link_chars) / self.tags
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in _NEVER_DROPPED:
-        return False
-    if tag in BOILERPLATE_TAGS:
-        return True
+def _named_kind(attributes: str) -> int:
+    """The kind of an element by its role, class and id."""
+    found = _TEXT
     for kind, *values in _NAMES.findall(attributes):
         for name in "".join(values).lower().split():
             if kind.lower() == "role":
                 if name in BOILERPLATE_ROLES:
-                    return True
+                    found = max(found, _LAYOUT if name == "form" else _NEVER)
                 continue
             parts = re.split(r"[-_]+", name)
             if name in _WHOLE_NAMES or parts[0] not in ("has", "with", "no") and not BOILERPLATE_NAMES.isdisjoint(parts):
-                return True
-    return False
+                found = max(found, _LAYOUT if _WORDY_NAMES.isdisjoint(parts) else _WORDY)
+    return found
+
+
+def _kind(tag: str, attributes: str) -> int:
+    if tag in _NEVER_DROPPED:
+        return _TEXT
+    if tag in BOILERPLATE_TAGS and tag != "form":
+        return _NEVER
+    return max(_named_kind(attributes), _LAYOUT if tag == "form" else _TEXT)
 
 
 def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
     """The element tree of a page and its blocks of text in page order."""
-    root = here = _Element("html", None, False)
+    root = here = _Element("html", None, _TEXT, False)
     blocks: list[tuple[_Element, str]] = []
     pieces: list[str] = []
     links = linked = at = 0
-    skipped: list[str] = []  # open inline elements whose content is dropped
+    skipped: list[tuple[str, int]] = []  # tag and kind of open inline elements whose content is dropped
 
     def text(to: int) -> None:
         nonlocal linked
@@ -128,10 +144,10 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
             pieces.append(" ")
         elif tag not in BLOCKS:
             if closing:
-                if tag in skipped:
-                    del skipped[len(skipped) - 1 - skipped[::-1].index(tag):]
-            elif (skipped or _is_boilerplate(tag, found[3])) and not found[3].endswith("/") and tag not in ("img", "input", "wbr", "source"):
-                skipped.append(tag)
+                if last := [i for i, (name, _) in enumerate(skipped) if name == tag][-1:]:
+                    del skipped[last[0]:]
+            elif (skipped or _kind(tag, found[3])) and not found[3].endswith("/") and tag not in ("img", "input", "wbr", "source"):
+                skipped.append((tag, _kind(tag, found[3])))
         elif closing:
             up: _Element | None = here
             while up and up.tag != tag:
@@ -145,22 +161,82 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
             ends = {"p", *_SIBLINGS.get(tag, ())}
             while here.tag in ends and here.parent:
                 close(here)
-            new = _Element(tag, here, here.dropped or bool(skipped) or _is_boilerplate(tag, found[3]))
+            kind = max([_kind(tag, found[3]), *[k for _, k in skipped]])
+            new = _Element(tag, here, kind, here.dropped or kind == _NEVER)
+            new.holds_article = tag == "main" or tag == "article" and not _named_kind(found[3])
             if not new.dropped:
                 here.children.append(new)
             if tag not in _VOID and tag != "html":
                 here = new
+                skipped.clear()  # the element has their kind
     text(len(page))
     end_block()
     return root, blocks
 
 
-def main_text(page: str) -> str:
-    """The article of a page: its blocks of text, one a line."""
-    root, blocks = _read(page)
+def _in_order(root: _Element) -> list[_Element]:
+    """All elements, parents before their children."""
     order = [root]
     for element in order:
         order.extend(element.children)
+    return order
+
+
+def _leave_out(root: _Element) -> None:
+    """Take boilerplate by name, and forms, out of the tree, but not what wraps the article.
+
+    That is what holds most of the text outside links, unless an article stands
+    apart from it, a form with an article in it, and, when no article stands outside
+    such elements, all around the largest.  Wordy parts must hold more text than all
+    the rest, and an article unless there is no rest.
+    """
+    order = _in_order(root)
+    if not any(e.kind for e in order):
+        return
+    articles = [e for e in order if e.holds_article and e.tag == "article"] or [e for e in order if e.holds_article]
+    text = {id(e): e.chars - e.link_chars for e in order}
+    for e in reversed(order):
+        if e.parent:
+            text[id(e.parent)] += text[id(e)] if e.kind != _WORDY else 0
+            e.parent.holds_article |= e.holds_article
+    inside = set()  # elements within one that may be left out
+    for e in order:
+        if e.kind or id(e.parent) in inside:
+            inside.add(id(e))
+    around, within = set(), {id(e) for e in articles}  # what holds the largest article, and what lies in any
+    for e in order:
+        if id(e.parent) in within:
+            within.add(id(e))
+    apart = any(id(e) not in inside and text[id(e)] for e in articles)
+    if articles and not apart:
+        largest = max(articles, key=lambda e: text[id(e)])
+        up: _Element | None = largest if text[id(largest)] * 10 >= text[id(root)] else None  # less is a mere teaser
+        while up:
+            around.add(id(up))
+            up = up.parent
+    rest = text[id(root)]
+    for e in order:
+        own = text[id(e)]
+        if e.kind == _WORDY:
+            wraps = own > rest and (e.holds_article or not rest)
+            rest += own if wraps else 0
+        else:
+            wraps = own * 2 > rest and (e.holds_article or id(e) in within or not apart) or id(e) in around or e.tag == "form" and e.holds_article
+        e.dropped = bool(e.parent and e.parent.dropped or e.kind and not wraps)
+    for e in order:
+        e.children = [c for c in e.children if not c.dropped]
+
+
+#: Headings stand for the text below them, even as links.
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
+
+
+def main_text(page: str) -> str:
+    """The article of a page: its blocks of text, one a line."""
+    root, blocks = _read(page)
+    _leave_out(root)
+    blocks = [(element, block) for element, block in blocks if not element.dropped]
+    order = _in_order(root)
     for element in reversed(order):
         if element.parent:
             element.parent.chars += element.chars

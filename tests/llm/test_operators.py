@@ -243,6 +243,21 @@ def test_main_text(spark):
     assert rows_of(html_text.extract_pages(rows)) == sorted([(1, "u", "", 0), (2, None, "", 0), (2, None, "", 0), (3, "u", "a<", 2)], key=repr)
 
 
+ARTICLE = "<article><h1>Title</h1><p>" + "Some words of the article. " * 9 + "</p></article>"
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<form id="aspnetForm">{}<select><option>One</option></select><button>Send</button></form>', '<div class="layout-sidebar-right">{}</div>',
+    '<form><div id="menu-page">{}</div></form>', '<app-root class="ads-on"><div>{}</div></app-root>', '<div class="comments-open">{}</div>',
+    '<main><div class="layout-sidebar">{}<div class="sidebar"><article>Other news</article></div></div></main>'])
+@pytest.mark.parametrize("article", [ARTICLE, ARTICLE.replace("article>", "div>")])
+def test_wrappers_of_the_article_stay(wrapper, article):
+    beside = '<div class="menu">Menu</div><div id="comments"><article class="comment"><p>' + "A reader comments. " * 40 + "</p></article></div>"
+    for page in (wrapper.format(article), wrapper.format(article + beside)):
+        found = html_text.main_text(f"<body>{page}<footer>Address</footer></body>")
+        assert found == html_text.main_text(article) and found.startswith("Title\nSome words")
+
+
 def test_events_fold_into_messages(spark):
     """The chat is made up."""
     log = [(1, 0, 0, "delta", "user", "Hi"), (1, 1, 1, "delta", "assistant", "Hel"), (1, 1, 2, "delta", None, "lo"), (1, 1, 3, "regenerate", None, "x"),
