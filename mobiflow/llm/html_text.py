@@ -8,6 +8,8 @@ outside links per block element.  The element whose children's densities add up
 to most holds the article; if it lies inside an ``article`` or ``main``
 element, that whole element is taken.  The lowest density on the way from the
 body to it is the threshold from which blocks beside it still count as text.
+Where no ``article`` or ``main`` is around it, headings and blocks that are not
+mostly links count whatever their density, if they stand in the same container.
 
 Broken markup is read as browsers do in the common cases: open paragraphs, list
 items and cells end where the next begins, and open elements end with the page.
@@ -227,10 +229,29 @@ def _leave_out(root: _Element) -> None:
         e.children = [c for c in e.children if not c.dropped]
 
 
-#: Headings stand for the text below them, even as links.
+#: Headings belong to the text below them, even as links.
 _HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 
 
+def _beside(path: list[_Element]) -> set[int]:
+    """Headings and text beside the first element of ``path`` (it and all around it), within its container.
+
+    The container is the outermost element with a heading of its own, or else the nearest with any text beside the element.
+    """
+    on_path = {id(e) for e in path}
+    levels = [[c for c in up.children if id(c) not in on_path and c.chars] for up in path[1:]]
+    headed = [i for i, others in enumerate(levels) if any(c.tag in _HEADINGS for c in others)]
+    reach = headed[-1] if headed else next((i for i, others in enumerate(levels) if others), -1)
+    kept, left = set(), [c for others in levels[:reach + 1] for c in others]
+    while left:
+        e = left.pop()
+        if e.tag in _HEADINGS or e.link_chars * 2 < e.chars:
+            kept.add(id(e))
+        else:
+            left.extend(e.children)
+    return kept
+
+
 def main_text(page: str) -> str:
     """The article of a page: its blocks of text, one a line."""
     root, blocks = _read(page)
@@ -253,6 +274,8 @@ def main_text(page: str) -> str:
                            if e not in path and e.density >= threshold and e.link_chars * 2 < e.chars}
     if chosen is best:  # text that stands beside the chosen element without one of its own
         kept |= {id(up) for up in above if up.density >= threshold}
+        if chosen.tag not in ("article", "main"):
+            kept |= _beside(path)
     out = []
     for element, block in blocks:
         up: _Element | None = element

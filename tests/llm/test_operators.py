@@ -258,6 +258,17 @@ def test_wrappers_of_the_article_stay(wrapper, article):
         assert found == html_text.main_text(article) and found.startswith("Title\nSome words")
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Title</h1><div>{long}</div><p>Short note.</p></div>", "<h1><a href='/'>Title</a></h1><div>{long}</div><p>Short note.</p>",
+    "<div><h1>Title</h1><div><div>{long}</div></div><section><p>Short note.</p></section></div>",
+    "<div><div><h1>Title</h1></div><div>{long}</div><div><p>Short note.</p><ul><li><a href='/b'>Another page to read</a></ul></div></div>"])
+def test_text_beside_the_densest_part_stays(page):
+    long = ["A long paragraph of the text. " * 9 + str(i) for i in range(5)]
+    menu = "<div><ul><li><a href='/a'>Menu</a><li><a href='/b'>More</a></ul></div>"
+    found = html_text.main_text(f"<body>{menu}" + page.format(long="".join(f"<p>{p}</p>" for p in long)) + "</body>")
+    assert found.split("\n") == ["Title", *long, "Short note."]
+
+
 def test_events_fold_into_messages(spark):
     """The chat is made up."""
     log = [(1, 0, 0, "delta", "user", "Hi"), (1, 1, 1, "delta", "assistant", "Hel"), (1, 1, 2, "delta", None, "lo"), (1, 1, 3, "regenerate", None, "x"),
