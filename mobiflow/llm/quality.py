@@ -5,17 +5,19 @@ themselves.  On the others, each statistic in ``CUTOFFS`` may reject documents
 from some cutoff on.  Which cutoff, is decided for every length class on
 documents with a quality label that the rules were not fitted to:
 
-* A cutoff is safe when the share of good documents that it rejects is shown to
-  lie below ``risk / number of statistics``.  The proof is the exact binomial
-  tail: so few rejections among so many good documents would be too unlikely
-  otherwise.  Together the statistics then reject at most ``risk`` of the good
-  documents of a class.
-* Cutoffs of one statistic are tested from the loosest on, and testing stops at
-  the first that fails.  This keeps the chance of any wrong proof in a sequence
-  at the level of one test, and the level is ``confidence`` divided by the
-  number of sequences (Bonferroni).
-* Of the safe cutoffs, the one is used that rejects most bad documents beyond
-  the good ones it costs; none, if no cutoff gains anything.
+* Cutoffs are safe when the share of good documents that they reject together is
+  shown to lie below ``risk``.  The proof is the exact binomial tail: so few
+  rejections among so many good documents would be too unlikely otherwise.
+* Two ways lead to a proof.  All statistics are tested together against the whole
+  risk, which about 100 good documents can prove.  And each statistic is tested
+  alone against its part of the risk, so that with many labels one useless
+  statistic does not hold up the others.
+* Cutoffs are tested from the loosest on, and testing stops at the first that
+  fails.  This keeps the chance of any wrong proof in a sequence at the level of
+  one test.  Each way has half of ``confidence``, divided by the number of its
+  sequences (Bonferroni).
+* Looser cutoffs than safe ones are safe too.  Of all these, those are used that
+  reject most bad documents beyond the good ones they cost; none, if nothing is gained.
 
 With few labels nothing can be proved, so nothing beyond the fixed rules is
 rejected.
@@ -119,29 +121,56 @@ def safe_cutoffs(documents: DataFrame, labels: DataFrame, risk: float = RISK,
     measured = with_statistics(documents.select("doc_id", "text"), "s").select("doc_id", "s")
     rows = (measured.join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
             .where(~base_failed(F.col("s.n_words"), F.col("s.n_repeat_words"))))
-    tests = [(name, cutoff) for name, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
     values = _values("s")
-    counts = rows.groupBy(_length_class("s").alias("class"), "quality").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(values[name] >= cutoff).alias(f"t{i}") for i, (name, cutoff) in enumerate(tests)]).collect()
-    good, bad = ({r["class"]: r for r in counts if r["quality"] == q} for q in (1, 0))
-    level = confidence / ((len(LENGTH_CLASSES) + 1) * len(CUTOFFS))
-    allowed = risk / len(CUTOFFS)
+    reached = [sum(((values[name] >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0)).alias(name) for name, cutoffs in CUTOFFS.items()]
+    counts = rows.groupBy(_length_class("s").alias("class"), "quality", *reached).count().collect()
+    shape = [len(cutoffs) + 1 for cutoffs in CUTOFFS.values()]
+    seen = np.zeros((len(LENGTH_CLASSES) + 1, 2, *shape), np.int64)
+    for r in counts:
+        seen[(r["class"], r["quality"], *[r[name] for name in CUTOFFS])] = r["count"]
     chosen: dict[tuple[int, str], float] = {}
-    for size, seen in good.items():
-        best: dict[str, int] = dict.fromkeys(CUTOFFS, 0)
-        failed = set()
-        for i, (name, cutoff) in enumerate(tests):
-            wrong = seen[f"t{i}"]
-            if name in failed or wrong >= allowed * seen["n"] or binomial_tail(wrong, seen["n"], allowed) > level:
-                failed.add(name)
-                continue
-            gain = (bad[size][f"t{i}"] if size in bad else 0) - wrong
-            if gain > best[name]:
-                best[name], chosen[size, name] = gain, cutoff
+    for size, (bad, good) in enumerate(seen):
+        used = _best_cutoffs(_rejections(good), _rejections(bad), int(good.sum()), risk, confidence / len(seen))
+        chosen |= {(size, name): cutoffs[k - 1] for k, (name, cutoffs) in zip(used, CUTOFFS.items(), strict=True) if k}
     return chosen
 
 
+def _rejections(reached: np.ndarray) -> np.ndarray:
+    """Documents rejected by every choice of cutoffs: the k-th of each statistic, or none for 0.
+
+    ``reached`` counts documents by the number of cutoffs that each statistic reaches.
+    """
+    kept = reached
+    for axis in range(reached.ndim):
+        kept = kept.cumsum(axis)
+    return reached.sum() - np.flip(kept)
+
+
+def _best_cutoffs(good: np.ndarray, bad: np.ndarray, n: int, risk: float, confidence: float) -> tuple[int, ...]:
+    """The most useful safe choice of cutoffs, from the good and bad documents that each choice rejects."""
+    last = [length - 1 for length in good.shape]
+
+    def proven(choices: list[tuple[int, ...]], share: float, level: float) -> tuple[int, ...]:
+        safe = (0,) * len(last)
+        for choice in choices:
+            wrong = int(good[choice])
+            if wrong >= share * n or binomial_tail(wrong, n, share) > level:
+                break
+            safe = choice
+        return safe
+    steps = max(last)
+    together = proven([tuple(step * k // steps for k in last) for step in range(1, steps + 1)], risk, confidence / 2)
+    alone = tuple(
+        proven([tuple(k if j == i else 0 for j in range(len(last))) for k in range(1, last[i] + 1)],
+               risk / len(last), confidence / 2 / len(last))[i] for i in range(len(last)))
+    best, most = (0,) * len(last), 0
+    for safe in (together, alone):
+        gain = (bad - good)[tuple(slice(k + 1) for k in safe)]
+        if gain.max() > most:
+            best, most = tuple(int(k) for k in np.unravel_index(gain.argmax(), gain.shape)), gain.max()
+    return best
+
+
 def rejected(name: str, cutoffs: dict[tuple[int, str], float]) -> Column:
     """Whether a document's statistics reach a cutoff of its length class."""
     values, size = _values(name), _length_class(name)

@@ -73,12 +73,13 @@ def test_word_and_repetition_counts(spark, documents, texts):
 
 
 def test_cutoffs_need_proof(spark):
-    """Symbols mark bad documents; 500 good ones prove the cutoff, 20 do not."""
+    """Symbols mark bad documents; 500 good ones prove the cutoff, and so do 120, but 20 do not."""
     def corpus(good):
         rows = [(i, prose(i, 60)) for i in range(good)] + [(i, prose(i, 60).replace(" ", "# ")) for i in range(good, good + 30)]
         return (spark.createDataFrame(rows, "doc_id long, text string"),
                 spark.createDataFrame([(i, int(i < good)) for i, _ in rows], "doc_id long, quality int"))
     assert quality.good_documents(*corpus(500)).count() == 500
+    assert quality.good_documents(*corpus(120)).count() == 120
     assert quality.good_documents(*corpus(20)).count() == 50
     assert quality.binomial_tail(1, 10, 0.5) == pytest.approx(11 / 1024)
 
