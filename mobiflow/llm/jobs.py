@@ -14,10 +14,14 @@ from mobiflow.llm import (
     mixing,
     near_duplicates,
     quality,
+    resampling,
     token_counts,
     toxicity,
     url_filters,
+    web_archives,
+    whitening,
 )
+from mobiflow.session import fresh_dir
 
 #: Rules for web hosts: host with all subdomains, start of the path, verdict.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -82,3 +86,22 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every conversation as formatted for training, read back from the formatted text."""
     rows = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
     return chats.chat_digest(rows.union(spark.createDataFrame(HOSTILE_TURNS, rows.schema)))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as found again in WARC archives that the job writes to the shared folder."""
+    pages, archives = table(spark, folder, "pages"), fresh_dir(spark, "web-archives")
+    web_archives.write_archives(pages, archives)
+    keys = pages.select(web_archives.capture_key(pages["url"], pages["page_id"]).alias("key"))
+    return web_archives.read_captures(spark, archives, keys, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of all longer documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
