@@ -33,7 +33,8 @@ SCALE = 1000  # gains and noise are counted in thousandths
 SPACE = np.array([32], np.uint8)
 
 _KEYS = ["k1", "k2"]
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LOWER = np.arange(256, dtype=np.uint8)  # A-Z to a-z
+_LOWER[65:91] += 32
 
 
 def _line_keys(line: Column) -> list[Column]:
@@ -42,11 +43,11 @@ def _line_keys(line: Column) -> list[Column]:
 
 
 class _Features:
-    """Buckets of the words of some texts (given in lower case), and of their pairs of neighbours."""
+    """Buckets of the words of some texts, with A-Z as a-z, and of their pairs of neighbours."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.words: Words = words_of(data, bounds, LETTERS_FOLDED)
-        w, self.data = self.words, data[bounds[0]:bounds[-1]]
+        w, self.data = self.words, _LOWER[data[bounds[0]:bounds[-1]]]
         _, one, which = np.unique(w.hashes, return_index=True, return_inverse=True)
         self.crc = crc32(self.data, w.start[one], w.end[one])[which]
         self.after_space = joined(crc32(SPACE, np.array([0]), np.array([1]))[np.zeros(len(one), int)], self.crc[one],
@@ -120,13 +121,13 @@ class SegmentedTexts:
     """
 
     def __init__(self, table: DataFrame, text: str = "text"):
-        lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
-        lines = table.select(F.explode(F.split(lower, "\n")).alias("line")).where("line <> ''")
+        cut = F.split(F.col(text), "\n")
+        lines = table.select(F.explode(cut).alias("line")).where("line <> ''")
         counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
         self.lines = stored(_with_buckets(counted.select(*_line_keys(F.col("line")), "times", "line"), "line", crossing=False),
                             "distinct-lines")
-        crossing = _with_buckets(table.select("doc_id", lower.alias("text"), F.transform(
-            F.filter(F.split(lower, "\n"), lambda x: x != ""), lambda x: F.struct(*_line_keys(x))).alias("lines")), "text", crossing=True)
+        keys = F.transform(F.filter(F.coalesce(cut, F.array()), lambda x: x != ""), lambda x: F.struct(*_line_keys(x)))
+        crossing = _with_buckets(table.select("doc_id", F.col(text).alias("text"), keys.alias("lines")), "text", crossing=True)
         self.texts = stored(crossing.select(F.monotonically_increasing_id().alias("row"), "*"), "segmented-texts")
 
     def bucket_counts(self) -> np.ndarray:
