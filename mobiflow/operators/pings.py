@@ -86,16 +86,19 @@ def build_pings(events: DataFrame, id_map: DataFrame, calendar: DataFrame, day_t
 
 
 def order_within_hour(ts: Column, src_file: Column, line_no: Column) -> Column:
-    """One number that orders the pings of a file day and event hour by second, file number and line.
+    """One number that orders the pings of a file day and event hour by second, file name and line.
 
     A fixed-width key lets Spark reduce raw lines in hash tables; a struct of
-    the three columns would make it sort them all.  The number has room for a
-    million files a day and two billion lines a file.  A file without a number
-    comes before the numbered ones, and a missing line number before line 0.
+    the three columns would make it sort them all.  Files of a day follow one
+    another by name as text, so ``_10`` comes before ``_2``: the digits are read
+    in base 11, where a missing digit comes before 0.  The number has room for six
+    digits and a billion lines a file.  A file without a number comes first, and
+    a missing line number before line 0.
     """
     second = (F.minute(ts) * 60 + F.second(ts)).cast("long")
-    file = F.coalesce(F.regexp_extract(src_file, r"new_geo_data_[0-9]{4}_([0-9]{1,6})", 1).try_cast("long") + 1, F.lit(0))
-    return second * 2**51 + file * 2**31 + F.coalesce(line_no + 1, F.lit(0))
+    digits = F.rpad(F.regexp_extract(src_file, r"new_geo_data_[0-9]{4}_([0-9]{1,6})", 1), 6, " ")
+    file = F.coalesce(F.conv(F.translate(digits, " 0123456789", "0123456789a"), 11, 10).cast("long"), F.lit(0))
+    return second * 2**51 + file * 2**30 + F.coalesce(line_no + 1, F.lit(0))
 
 
 # Independent statements in DuckDB SQL over tables registered under their own names.

@@ -15,9 +15,12 @@ from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, StudyConfig
 from mobiflow.operators import flows as fl
 from mobiflow.operators import groups as gr
 from mobiflow.operators import pings as pg
+from mobiflow.operators import release as rl
 from mobiflow.operators import reports as rp
 from mobiflow.operators import trajectories as tr
+from mobiflow.operators import trips as tp
 from mobiflow.operators import zones as zn
+from mobiflow.plans.partitions import gathered, read_or_empty
 from mobiflow.sources import tables as tb
 
 
@@ -331,6 +334,32 @@ def zone_flow_shares(spark, data_dir):
     return zn.zone_flow_shares(build_zone_flows(spark, data_dir))
 
 
+def release_anonymous_flows(spark, data_dir, k: int = 10, out_dir: str | None = None):
+    """Flows in which every number stands for at least ``k`` devices, written to ``released`` below a new folder.
+
+    The flow withheld per hour window is written beside them, to ``withheld``.
+    """
+    from mobiflow.session import fresh_dir
+    x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "anonymous-flows")
+    released, withheld = rl.release_anonymous_flows(x.movers(), zn.hex_zone_table(x.points(), DEFAULT_RESOLUTIONS), k)
+    released.write.parquet(f"{out}/released")
+    withheld.write.parquet(f"{out}/withheld")
+    return spark.read.parquet(f"{out}/released")
+
+
+# Trips ------------------------------------------------------------------------------------------
+
+def build_trips(spark, data_dir, least_minutes: int = 20, out_dir: str | None = None):
+    """Trips between stays of at least ``least_minutes`` on all days of the calendar, written by day to a new folder."""
+    from mobiflow.session import fresh_dir
+    x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "trips")
+    days = F.broadcast(x.calendar.select(F.col("study_date").alias("day")).distinct())
+    lines = pg.with_event_time(pg.non_header(x.events)).withColumn("day", F.to_date("ts")).join(days, "day")
+    trips = tp.build_trips(pg.remap_device_ids(lines, x.id_map), least_minutes)
+    gathered(trips, ["day"]).write.partitionBy("day").parquet(out)
+    return read_or_empty(spark, out, trips.schema).select(tp.TRIP_COLUMNS)
+
+
 # Files, restartable study and incremental maintenance -------------------------------------------
 
 def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
@@ -377,7 +406,8 @@ def study_from_files(spark, folder, calendar, out_dir: str, config: StudyConfig
     from mobiflow.plans.study import run_study
     from mobiflow.sources import deliveries
     return run_study(spark, deliveries.events(spark, folder), deliveries.id_map(spark, folder),
-                     deliveries.residences(spark, folder), deliveries.antenna_scores(spark, folder), calendar, out_dir, config)
+                     deliveries.residences(spark, folder), deliveries.antenna_scores(spark, folder), calendar, out_dir, config,
+                     deliveries.event_versions(spark, folder))
 
 
 def incremental_study_refresh(spark, data_dir, out_dir: str | None = None):
@@ -419,6 +449,12 @@ def stream_daily_od_flows(spark, data_dir):
     return sj.stream_daily_od_flows(spark, ev, x.id_map, x.calendar, x.groups(), out)
 
 
+def stream_zone_flows(spark, data_dir):
+    from mobiflow.streaming import jobs as sj
+    x, ev, out = _stream_setup(spark, data_dir, "stream-zone-flows")
+    return sj.stream_zone_flows(spark, ev, x.id_map, x.calendar, x.groups(), out)
+
+
 def stream_hourly_active_devices(spark, data_dir):
     from mobiflow.streaming import jobs as sj
     x, ev, out = _stream_setup(spark, data_dir, "stream-hourly-devices")
