@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from mobiflow.config import DEFAULT_BOUNDS, Bounds
 from mobiflow.functions.geo import inside, with_geodesic_km
+from mobiflow.operators.pings import PINGS_CTES
+from mobiflow.operators.zones import _lambert_sql
 
 TRIP_COLUMNS = ["day", "device_id", "depart", "arrive", "lat_o", "lon_o", "lat_d", "lon_d", "distance_km"]
 
@@ -58,3 +60,25 @@ def build_trips(lines: DataFrame, least_minutes: int = 20, bounds: Bounds = DEFA
     trips = ends.where((F.col("lat_o") != F.col("lat_d")) | (F.col("lon_o") != F.col("lon_d"))).where(
         inside(F.col("lat_o"), F.col("lon_o"), bounds) & inside(F.col("lat_d"), F.col("lon_d"), bounds))
     return with_geodesic_km(trips, "distance_km", "lat_o", "lon_o", "lat_d", "lon_d").select(TRIP_COLUMNS)
+
+
+# Independent statement in DuckDB SQL (tests): runs over whole device-days, then stays of 20 minutes, then trips.
+TRIPS_SQL = "WITH " + PINGS_CTES + """,
+lines AS (
+  SELECT CAST(t.ts AS DATE) AS day, m.device_id, t.ts, t.src_file, t.line_no, t.lat, t.lon
+  FROM timed t JOIN device_ids m ON m.old_device_id_str = t.device_id_str
+  WHERE t.ts IS NOT NULL AND t.lat IS NOT NULL AND t.lon IS NOT NULL
+    AND CAST(t.ts AS DATE) IN (SELECT study_date FROM study_calendar)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY day, device_id ORDER BY ts, src_file, line_no)
+          - row_number() OVER (PARTITION BY day, device_id, lat, lon ORDER BY ts, src_file, line_no) AS run FROM lines),
+stays AS (
+  SELECT day, device_id, lat, lon, min(ts) AS since, max(ts) AS until FROM numbered
+  GROUP BY day, device_id, lat, lon, run HAVING max(ts) - min(ts) >= INTERVAL 20 MINUTE),
+ends AS (
+  SELECT day, device_id, until AS depart, lead(since) OVER w AS arrive, lat AS lat_o, lon AS lon_o,
+         lead(lat) OVER w AS lat_d, lead(lon) OVER w AS lon_d
+  FROM stays WINDOW w AS (PARTITION BY day, device_id ORDER BY since, until))
+SELECT *, """ + _lambert_sql("lat_o", "lon_o", "lat_d", "lon_d") + """ AS distance_km FROM ends
+WHERE (lat_o <> lat_d OR lon_o <> lon_d) AND lat_o > -33.96 AND lat_o < -33.2 AND lon_o > -71.0 AND lon_o < -70.3
+  AND lat_d > -33.96 AND lat_d < -33.2 AND lon_d > -71.0 AND lon_d < -70.3"""
