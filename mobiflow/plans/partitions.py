@@ -68,7 +68,9 @@ class CommitLog:
     def add(self, stage: str, parts: Iterable[str]) -> None:
         rows = [(stage, p) for p in parts]
         if rows:
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.out}/_commits")
+            listed = F.explode(F.split(F.lit("\n".join(part for _, part in rows)), "\n"))
+            (self.spark.range(1, numPartitions=1).select(F.lit(stage).alias("stage"), listed.alias("part"))
+             .write.mode("append").parquet(f"{self.out}/_commits"))
             self.rows.update(rows)
 
     def _entries(self, stage: str) -> dict[str, tuple[int, str]]:

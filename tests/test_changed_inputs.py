@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mobiflow import schemas
 from mobiflow.config import StudyConfig
+from mobiflow.operators import groups as gr
+from mobiflow.operators import pings as pg
 from mobiflow.operators import trajectories as tr
 from mobiflow.plans import flow_tables, jobs, study
 from mobiflow.session import stored
@@ -21,14 +23,15 @@ TABLES = {"pings": ["day", "device_id", "ts", "src_file", "line_no", "lat", "lon
 
 
 class Case:
-    """Three study days in two months, with a study folder of their own."""
+    """The last hours of three study days in two months: few hour windows, so that studies run quickly."""
 
     def __init__(self, spark, data_dir):
         x = jobs.Inputs(spark, data_dir)
         self.spark, self.calendar = spark, x.calendar.where("day_code in ('0309', '0310', '0511')")
         lines = x.events.where(F.substring("src_file", 14, 4).isin("0309", "0310", "0511"))
-        hour = F.when(F.col("line_no") % 500 == 7, F.lit("240000")).otherwise(F.col("hora"))  # deliberately invalid, for the quarantine
-        self.events = stored(lines.withColumn("hora", hour), "test-events")
+        late = F.hour(pg.et.event_ts(F.col("fecha"), F.col("hora"))) >= 22
+        hour = F.when(F.col("line_no") % 50 == 7, F.lit("240000")).otherwise(F.col("hora"))  # deliberately invalid, for the quarantine
+        self.events = stored(lines.where(late).withColumn("hora", hour), "test-events")
         self.id_map, self.residences, self.scores = x.id_map, x.residences, x.scores
 
     def run(self, out=None, events=None, id_map=None, residences=None):
@@ -45,7 +48,7 @@ class Case:
 
 @pytest.fixture(scope="module")
 def case(spark, data_root):
-    return Case(spark, f"{data_root}/sf0.001")
+    return Case(spark, f"{data_root}/sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +84,8 @@ def test_erased_devices_leave_no_trace(spark, case, refreshed, monkeypatch):
 def test_zone_flow_stream_follows_late_lines(spark, case):
     """Lines arrive in three batches and two runs; later ones move devices, so flows of earlier batches vanish."""
     arrivals, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
-    groups, columns = jobs.gr.build_device_groups(case.residences, case.scores), schemas.XDR_EVENTS.names
-    part = F.when(F.hour(jobs.pg.et.event_ts(F.col("fecha"), F.col("hora"))) == 12, 0).otherwise(1 + F.col("line_no") % 2)
+    groups, columns = gr.build_device_groups(case.residences, case.scores), schemas.XDR_EVENTS.names
+    part = F.when(F.hour(pg.et.event_ts(F.col("fecha"), F.col("hora"))) == 22, 0).otherwise(1 + F.col("line_no") % 2)
     seen = []
     for parts in ([0], [1, 2]):
         for number in parts:
@@ -98,7 +101,7 @@ def test_zone_flow_stream_follows_late_lines(spark, case):
 def test_stream_before_any_study_day(spark, case):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
     case.events.withColumn("src_file", F.lit("new_geo_data_0101_01.csv")).write.mode("append").parquet(arrivals)
-    for job in (sj.stream_trajectories, lambda *a: sj.stream_daily_od_flows(*a[:4], jobs.gr.build_device_groups(case.residences, case.scores), a[4])):
+    for job in (sj.stream_trajectories, lambda *a: sj.stream_daily_od_flows(*a[:4], gr.build_device_groups(case.residences, case.scores), a[4])):
         stream = sj.event_stream(spark, arrivals)
         assert job(spark, stream, case.id_map, case.calendar, tempfile.mkdtemp(prefix="stream-")).count() == 0
 
