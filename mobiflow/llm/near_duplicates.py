@@ -3,20 +3,24 @@
 Documents are compared as sets of five-word shingles and linked when the sets
 share at least 75 % of their union.  The job runs in these steps:
 
-1. One pass over the texts gives every document a digest of its set, band keys
-   from a SuperMinHash signature and a 64-byte sketch of it.  Documents with
-   equal sets are one class from here on, stood for by their smallest id.
+1. One pass over the texts gives every document a digest of its set and band
+   keys from a SuperMinHash signature.  Documents with equal sets are one class
+   from here on, stood for by their smallest id.
 2. Classes that share a band key are candidates.  Each is first compared with
    the smallest id of its bucket only, on the full sets.  This joins large
    groups of copies with a number of comparisons in line with their size.
-3. What is left are candidates in different components.  Pairs between small
-   components are compared one by one, if their sketches do not rule a link
-   out.  A document near a large component is compared with all its members,
-   block by block inside tasks, so no pair list is written.
+3. Some buckets still hold different components.  Pages built from one template
+   fill such buckets without being similar enough.  So the shingles of these
+   documents are ordered from rarest to most common: linked documents have one
+   in common among their first, and only pairs that do are compared.  A document
+   near a large component is compared with all its members, block by block
+   inside tasks, so no pair list is written.
 4. Components of all confirmed links give the result.
 
 Two documents linked at exactly 75 % share none of the 31 bands with a chance
-below 1 in 100,000; above that the chance falls steeply.  No bucket, partner or
+below 1 in 100,000; above that the chance falls steeply.  Sets of up to seven
+shingles also get keys that meet whenever one set has one shingle more than the
+other, so that none of their links is left to chance.  No bucket, partner or
 candidate count is capped.
 """
 
@@ -27,25 +31,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.llm import superminhash
 from mobiflow.llm.components import connected_components
+from mobiflow.llm.skew import join_by_key
 from mobiflow.llm.words import SPACED_FOLDED, Words, chunks, mix, utf8, words_of
 from mobiflow.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 75  # percent of the union
 BANDS, BAND_SIZE = 31, 4
-# Slots of 127 whose sketches may differ in a linked pair: at 75 % similarity 30 do on average, and 56 lie five
-# standard deviations above that.
-MAX_DIFFERENT = 56
+SMALLEST, SMALL = 3, 7  # set sizes between which one shingle more or less can keep a link and bands may miss it
 LARGE_COMPONENT = 16  # classes; beyond it, members are compared in blocks
 BLOCK = 1_000_000  # shingles of a large component held by a task at once (8 MB)
 
-_SKETCH = [f"s{i}" for i in range(8)]
-
 
 def _shingle_sets(words: Words) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every row; a row of fewer words than a shingle is one shingle."""
@@ -61,26 +62,33 @@ def _shingle_sets(words: Words) -> list[np.ndarray]:
     return sets
 
 
+def _small_set_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a small set itself and of what is left of it without one of its shingles."""
+    if not SMALLEST <= len(shingles) <= SMALL:
+        return np.empty(0, np.int64)
+    whole = shingles.sum(dtype=np.uint64)
+    left = whole - shingles if len(shingles) > SMALLEST else shingles[:0]
+    return mix(np.append(left, whole) ^ np.uint64(0x5E7)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest, band keys and sketch of every document."""
+    """Set size, set digest and bucket keys of every document."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         for lo, hi in chunks(offsets):
             sets = _shingle_sets(words_of(data, offsets[lo:hi + 1], SPACED_FOLDED))
             sizes = np.array([len(s) for s in sets])
-            elements = np.concatenate(sets)
-            signature = superminhash.signatures(elements, np.repeat(np.arange(hi - lo), sizes), hi - lo)
-            keys = superminhash.band_keys(signature, BANDS, BAND_SIZE)
-            sketch = superminhash.sketches(signature)
+            signature = superminhash.signatures(np.concatenate(sets), np.repeat(np.arange(hi - lo), sizes), hi - lo)
+            bands = superminhash.band_keys(signature, BANDS, BAND_SIZE)
+            keys = [np.append(band, _small_set_keys(s)) for band, s in zip(bands, sets, strict=True)]
             digest = np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(77)).sum(dtype=np.uint64)] for s in sets])
             digest = digest.astype(np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[lo:hi].cast(pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * BANDS),
-                                          pa.array(keys.ravel())),
-                 *[pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(8)]],
-                ["doc_id", "n_shingles", "d1", "d2", "keys", *_SKETCH])
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]).astype(np.int32)),
+                                          pa.array(np.concatenate(keys)))],
+                ["doc_id", "n_shingles", "d1", "d2", "keys"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,17 +114,23 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * SIMILARITY).select("a", "b"))
 
 
-def _different(a: str, b: str) -> Column:
-    """Number of slots in which two sketches differ."""
-    def column(name: str) -> Column:
-        bits = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    total = column(_SKETCH[0])
-    for name in _SKETCH[1:]:
-        total = total + column(name)
-    return total
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``nodes`` with one row for each of their first shingles, from rarest to most common: ``shingle`` and its place ``at``.
+
+    Sets of m and n shingles that are similar enough share at least k = 3 (m + n) / 7
+    of them, which is at least three quarters of either set.  The first shingle that
+    they share can have only m - k and n - k others before it.  Shingles of a single
+    node take their places but are left out, as they cannot be shared.
+    """
+    each = sets.join(nodes.select("set"), "set", "left_semi").select("set", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ordered = (each.join(shared, "shingle").groupBy("set")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")))
+    own = F.col("n") - F.size("shared")
+    first = F.floor(F.col("n") * (100 - SIMILARITY) / 100).cast("int") + 1 - own
+    return (nodes.join(ordered, "set").where(first > 0)
+            .select(*nodes.columns, own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("place", "found"))
+            .select(*nodes.columns, (F.col("own") + F.col("place")).alias("at"), "found.shingle"))
 
 
 def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -141,23 +155,26 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
 def _remaining_links(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between candidates that the first comparisons left in different components."""
     nodes = (sets.join(labels, sets["id"] == labels["node"], "left")
-             .select("id", F.coalesce("root", "id").alias("part"), F.size("shingles").alias("n")))
+             .select("set", "id", F.coalesce("root", "id").alias("part"), F.size("shingles").alias("n")))
     parts = nodes.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total"))
     nodes = materialize(nodes.join(parts, "part"))
-    placed = crowded.select("key", "id").join(nodes, "id")
+    placed = crowded.join(nodes.select("id", "part"), "id")
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    mixed = materialize(placed.join(mixed.select("key"), "key").select("key", "id", "part", "members", "total"))
-
-    small = mixed.where(F.col("members") <= LARGE_COMPONENT).join(crowded.select("key", "id", *_SKETCH), ["key", "id"])
-    close = small.alias("x").join(small.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                                  & (F.col("x.part") != F.col("y.part")) & (_different("x", "y") <= MAX_DIFFERENT))
+    near = nodes.join(crowded.join(mixed, "key", "left_semi").select("id").distinct(), "id", "left_semi")
+    rare = materialize(_rare_shingles(near, sets))
+
+    small = rare.where(F.col("members") <= LARGE_COMPONENT)
+    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))  # the most that both can share
+    close = small.alias("x").join(small.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+                                  & (F.col("x.part") != F.col("y.part"))
+                                  & (left * (100 + SIMILARITY) >= (F.col("x.n") + F.col("y.n")) * SIMILARITY))
     pairs = close.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
-    large = mixed.where(F.col("members") > LARGE_COMPONENT).select(
-        "key", F.col("part").alias("into"), F.col("members").alias("of"), "total").distinct()
+    large = rare.where(F.col("members") > LARGE_COMPONENT).select(
+        "shingle", F.col("part").alias("into"), F.col("members").alias("of"), F.col("total").alias("size")).distinct()
     smaller = (F.col("members") < F.col("of")) | ((F.col("members") == F.col("of")) & (F.col("part") < F.col("into")))
-    visits = (mixed.drop("total").join(large, "key").where((F.col("part") != F.col("into")) & smaller)
-              .select("id", "into", "total").distinct())
+    visits = materialize(rare.join(large, "shingle").where((F.col("part") != F.col("into")) & smaller)
+                         .select("id", "into", F.col("size").alias("total")).distinct())
     blocks = F.ceil(F.col("total") / BLOCK).cast("int")
     outside = visits.select("id", "into", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(False).alias("inside"))
     # Outsiders of one component are dealt over groups as well, and the members are sent to each of these.
@@ -182,19 +199,21 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     component, and never stands for others.  Other columns are not read.
     """
     signed = materialize(documents.select("doc_id", "text").mapInArrow(
-        _signed, "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>, "
-                 + ", ".join(f"{s} long" for s in _SKETCH)))
-    classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2")
-               .agg(F.min("doc_id").alias("id")))
-    members = materialize(signed.join(classes, ["d1", "d2"], "left").select("doc_id", "n_shingles", "id"))
-    keyed = (signed.join(classes.withColumnRenamed("id", "doc_id"), ["d1", "d2", "doc_id"])
-             .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"), *_SKETCH))
+        _signed, "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>"))
+    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    classes = materialize(signed.where(linkable).groupBy("d1", "d2")
+                          .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")))
+    members = (join_by_key(signed.where(linkable).drop("keys"), classes, ["d1", "d2"]).select("doc_id", "n_shingles", "id")
+               .union(signed.where(~linkable).select("doc_id", "n_shingles", F.lit(None).cast("long"))))
+    keyed = (signed.join(classes.select("d1", "d2", F.col("id").alias("doc_id")), ["d1", "d2", "doc_id"])
+             .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")))
     buckets = (keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
                .where("head < last").select("key", "head"))
     crowded = materialize(keyed.join(buckets, "key"))
     candidates = crowded.select("id").distinct()
     sets = materialize(documents.select(F.col("doc_id").alias("id"), "text").join(candidates, "id", "left_semi")
-                       .mapInArrow(_with_sets, "id long, shingles array<long>"))
+                       .mapInArrow(_with_sets, "id long, shingles array<long>")
+                       .withColumn("set", F.monotonically_increasing_id()))
     first = materialize(_linked(crowded.where("id > head").select(F.col("id").alias("a"), F.col("head").alias("b"))
                                 .distinct(), sets))
     labels = materialize(connected_components(first))

@@ -45,11 +45,3 @@ def band_keys(signature: np.ndarray, bands: int, size: int) -> np.ndarray:
     for i in range(size):
         out = mix(out) + signature[:, i:bands * size:size].astype(np.uint64)
     return mix(out).view(np.int64)
-
-
-def sketches(signature: np.ndarray) -> np.ndarray:
-    """The low four bits of every slot, packed into eight 64-bit values a row."""
-    nibbles = np.zeros((len(signature), 128), np.uint64)
-    nibbles[:, :SLOTS] = signature & np.uint32(15)
-    shifts = np.arange(16, dtype=np.uint64) * _U(4)
-    return (nibbles.reshape(-1, 8, 16) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)

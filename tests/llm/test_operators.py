@@ -113,6 +113,27 @@ def test_near_duplicates_match_all_pairs(spark, documents, texts):
     assert {r["doc_id"] for r in kept.collect()} == {None, *(i for i in range(len(texts)) if root[i] == i)}
 
 
+def test_pages_of_one_template_are_hardly_compared(spark, monkeypatch):
+    """Pages that share most of their text, but too little for a link, yield no pairs; a copy among them is still found."""
+    template = prose(70, 250)
+    rows = [(i, f"{template} {prose(1000 + i, 60)}") for i in range(150)]
+    assert len(template.split()) * 100 < 75 * (len(template.split()) + 2 * 60 + 8)
+    rows.append((150, rows[7][1].replace(" ", "  ", 3) + " one more"))
+    compared = []
+    linked = near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 7 if i == 150 else i for i in range(151)}
+    assert compared[1] < 151 < compared[0] < 151 * near_duplicates.BANDS
+
+
+def test_links_between_small_sets_are_never_missed(spark):
+    """Texts of a few words, each with a longer one that adds a shingle."""
+    rows = [(2 * i + more, " ".join(prose(3000 + i, 12).split()[:7 + i % 4 + more])) for i in range(2000) for more in (0, 1)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(4000)}
+
+
 def test_large_components_take_in_outsiders(spark, monkeypatch):
     """With blocks for components from two members on, the result is the same."""
     rows = [(i, " ".join([*prose(5, 100).split()[:90 + i % 7], *prose(50 + i, 8).split()])) for i in range(40)]
