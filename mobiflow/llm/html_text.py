@@ -11,6 +11,11 @@ body to it is the threshold from which blocks beside it still count as text.
 Where no ``article`` or ``main`` is around it, headings and blocks that are not
 mostly links count whatever their density, if they stand in the same container.
 
+Ids are often made from headings, as in ``<section id="related-work">``.  So a
+heading is never left out for its id, and inside an article never for its name
+at all; other parts of an article go by their id only if it cannot be a topic.
+Of an article's own ``header`` the headings stay.
+
 Broken markup is read as browsers do in the common cases: open paragraphs, list
 items and cells end where the next begins, and open elements end with the page.
 """
@@ -19,6 +24,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,6 +48,12 @@ sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 #: Of these, parts that can hold more text than a short article.
 _WORDY_NAMES = set("""ad advert advertisement comment comments consent cookie cookies disqus footer newsletter notice notices popup promo related
 replies sponsored""".split())
+#: Of all names, those that are no topics: an id inside an article counts only if it has one and nothing but such parts and fillers.
+_NO_TOPICS = set("""ad ads advert advertisement adverts breadcrumb breadcrumbs comments disqus newsletter pagination popup promo
+share sharing sidebar sponsored subscribe toolbar widget""".split())
+_FILLERS = set("area bar box buttons container form list section thread wrapper".split())
+#: Headings belong to the text below them, even as links.
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 _NEVER_DROPPED = {"html", "body", "main", "article"}
 _WHOLE_NAMES = {"header", "site-header", "page-header"}
 _VOID = {"hr"}
@@ -65,6 +77,8 @@ class _Element:
     kind: int
     dropped: bool
     holds_article: bool = False
+    in_article: bool = False
+    only_headings: bool = False  # an article's own header
     children: list[_Element] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -75,9 +89,11 @@ class _Element:
         return (self.chars - self.link_chars) / self.tags
 
 
-def _named_kind(attributes: str) -> int:
+def _named_kind(tag: str, attributes: str, in_article: bool) -> int:
     """The kind of an element by its role, class and id."""
     found = _TEXT
+    if in_article and tag in _HEADINGS:
+        return found
     for kind, *values in _NAMES.findall(attributes):
         for name in "".join(values).lower().split():
             if kind.lower() == "role":
@@ -85,17 +101,22 @@ def _named_kind(attributes: str) -> int:
                     found = max(found, _LAYOUT if name == "form" else _NEVER)
                 continue
             parts = re.split(r"[-_]+", name)
+            if kind.lower() == "id" and tag in _HEADINGS:
+                continue
+            if kind.lower() == "id" and in_article and (
+                    _NO_TOPICS.isdisjoint(parts) or any(not p.isdigit() and p not in _NO_TOPICS | _FILLERS for p in parts)):
+                continue
             if name in _WHOLE_NAMES or parts[0] not in ("has", "with", "no") and not BOILERPLATE_NAMES.isdisjoint(parts):
                 found = max(found, _LAYOUT if _WORDY_NAMES.isdisjoint(parts) else _WORDY)
     return found
 
 
-def _kind(tag: str, attributes: str) -> int:
-    if tag in _NEVER_DROPPED:
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in _NEVER_DROPPED or in_article and tag == "header":
         return _TEXT
     if tag in BOILERPLATE_TAGS and tag != "form":
         return _NEVER
-    return max(_named_kind(attributes), _LAYOUT if tag == "form" else _TEXT)
+    return max(_named_kind(tag, attributes, in_article), _LAYOUT if tag == "form" else _TEXT)
 
 
 def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
@@ -104,11 +125,12 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
     blocks: list[tuple[_Element, str]] = []
     pieces: list[str] = []
     links = linked = at = 0
+    opened: Counter[str] = Counter()  # tags of ``here`` and all around it
     skipped: list[tuple[str, int]] = []  # tag and kind of open inline elements whose content is dropped
 
     def text(to: int) -> None:
         nonlocal linked
-        if to > at and not here.dropped and not skipped:
+        if to > at and not here.dropped and not here.only_headings and not skipped:
             piece = html.unescape(page[at:to])
             pieces.append(piece)
             if links:
@@ -127,7 +149,11 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
     def close(upto: _Element) -> None:
         nonlocal here, links
         end_block()
-        here, links = upto.parent or root, 0
+        outer = upto.parent or root
+        while here is not outer:
+            opened[here.tag] -= 1
+            here = here.parent or root
+        links = 0
         skipped.clear()
 
     while found := _MARKUP.search(page, at):
@@ -146,15 +172,15 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
             pieces.append(" ")
         elif tag not in BLOCKS:
             if closing:
-                if last := [i for i, (name, _) in enumerate(skipped) if name == tag][-1:]:
-                    del skipped[last[0]:]
-            elif (skipped or _kind(tag, found[3])) and not found[3].endswith("/") and tag not in ("img", "input", "wbr", "source"):
-                skipped.append((tag, _kind(tag, found[3])))
+                last = next((i for i in range(len(skipped) - 1, -1, -1) if skipped[i][0] == tag), len(skipped))
+                del skipped[last:]
+            elif (skipped or _kind(tag, found[3], here.in_article)) and not found[3].endswith("/") and tag not in ("img", "input", "wbr", "source"):
+                skipped.append((tag, _kind(tag, found[3], here.in_article)))
         elif closing:
-            up: _Element | None = here
-            while up and up.tag != tag:
-                up = up.parent
-            if up and up is not root and tag != "body":
+            if opened[tag] > 0 and tag != "body":
+                up = here
+                while up.tag != tag and up.parent:
+                    up = up.parent
                 close(up)
         else:
             end_block()
@@ -163,13 +189,16 @@ def _read(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
             ends = {"p", *_SIBLINGS.get(tag, ())}
             while here.tag in ends and here.parent:
                 close(here)
-            kind = max([_kind(tag, found[3]), *[k for _, k in skipped]])
+            kind = max([_kind(tag, found[3], here.in_article), *[k for _, k in skipped]])
             new = _Element(tag, here, kind, here.dropped or kind == _NEVER)
-            new.holds_article = tag == "main" or tag == "article" and not _named_kind(found[3])
+            new.holds_article = tag == "main" or tag == "article" and not _named_kind(tag, found[3], False)
+            new.in_article = here.in_article or new.holds_article and tag == "article"
+            new.only_headings = (here.only_headings or here.in_article and tag == "header") and tag not in _HEADINGS
             if not new.dropped:
                 here.children.append(new)
             if tag not in _VOID and tag != "html":
                 here = new
+                opened[tag] += 1
                 skipped.clear()  # the element has their kind
     text(len(page))
     end_block()
@@ -229,10 +258,6 @@ def _leave_out(root: _Element) -> None:
         e.children = [c for c in e.children if not c.dropped]
 
 
-#: Headings belong to the text below them, even as links.
-_HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
-
-
 def _beside(path: list[_Element]) -> set[int]:
     """Headings and text beside the first element of ``path`` (it and all around it), within its container.
 
@@ -270,23 +295,18 @@ def main_text(page: str) -> str:
     threshold = min(e.density for e in path)
     chosen = next((e for e in reversed(path) if e.tag in ("article", "main")), best)
     above = path[path.index(chosen) + 1:]
+    on_path, around = {id(e) for e in path}, {id(e) for e in above}
     kept = {id(chosen)} | {id(e) for up in above for e in up.children
-                           if e not in path and e.density >= threshold and e.link_chars * 2 < e.chars}
+                           if id(e) not in on_path and e.density >= threshold and e.link_chars * 2 < e.chars}
     if chosen is best:  # text that stands beside the chosen element without one of its own
         kept |= {id(up) for up in above if up.density >= threshold}
         if chosen.tag not in ("article", "main"):
             kept |= _beside(path)
-    out = []
-    for element, block in blocks:
-        up: _Element | None = element
-        if id(element) in kept:
-            out.append(block)
-            continue
-        while up and (id(up) not in kept or up in above):
-            up = up.parent
-        if up:
-            out.append(block)
-    return "\n".join(out)
+    whole: set[int] = set()  # elements kept with all that they hold
+    for e in order:
+        if id(e.parent) in whole or id(e) in kept and id(e) not in around:
+            whole.add(id(e))
+    return "\n".join(block for element, block in blocks if id(element) in kept or id(element) in whole)
 
 
 def _extracted(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:

@@ -29,7 +29,6 @@ from mobiflow.llm.columns import unused_name, with_text_columns
 from mobiflow.llm.words import texts_of
 
 SAMPLE = 20_000  # labelled documents used to learn the lexicon and the curve
-LEXICON = 5_000  # words with the largest evidence that a lexicon may hold
 THRESHOLD = 0.3  # score from which a document counts as toxic
 
 #: Harmless phrases that contain words which are insults elsewhere.
@@ -39,17 +38,21 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "sore loser r
 _LOOKALIKES = str.maketrans("аеорсухіјѕԁһкмтвαορνικτυ", "aeopcyxijsdhkmtbaopviktu")
 _OTHER_SCRIPT = re.compile("[\u0370-\u052F]")
 _DIGITS = str.maketrans("0134578@$", "oieastbas")
-_WORD = re.compile(r"[^\W_]+(?:[@$][^\W_]+)*")
+_WORD = re.compile(r"(?<![\w@$])[@$][^\W\d_][^\W_]*(?:[@$][^\W_]+)*|[^\W_]+(?:[@$][^\W_]+)*")
 
 
 def _undisguised(word: str) -> str:
+    if word[0] in "@$":  # a letter in disguise, or the mark of a name or price
+        return f"{word.translate(_DIGITS)} {_undisguised(word[1:])}"
     return word.translate(_DIGITS) if any(map(str.isalpha, word)) else word
 
 
 def fold(text: str) -> str:
     """Lower-case words of a text in one canonical spelling, each between single spaces.
 
-    Small L and I look alike, as the digit 1 does to both; all become an I.
+    Small L and I look alike, as the digit 1 does to both; all become an I.  A
+    word that begins with ``@`` or ``$`` is given twice, with the sign as a
+    letter and without it.
     """
     text = text.lower().replace("l", "i")
     if _OTHER_SCRIPT.search(text):
@@ -120,7 +123,7 @@ def _fitted_curve(total: np.ndarray, density: np.ndarray, toxic: np.ndarray) ->
 
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """Lexicon from at most ``sample`` labelled documents, picked by a hash of their id.
+    """Lexicon from at most ``sample`` labelled documents, picked by a hash of their id, which bounds its size.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null rows are left out).
     Without toxic labels the lexicon is empty and all scores are low.
@@ -143,7 +146,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     surprise = F.col("n") * (seen * F.log(seen / share) + other)
     terms = (counts.where("bad >= 4").select("word", weight.alias("weight"), surprise.alias("surprise"))
              .where((F.col("weight") > 2) & (F.col("surprise") > math.log(words * 20)))
-             .orderBy(F.desc("surprise"), "word").limit(LEXICON).collect())
+             .orderBy("word").collect())
     lexicon = Lexicon({r["word"]: r["weight"] for r in terms})
     points = _with_evidence(known, lexicon, "e").select("toxic", "e.total", "e.density").toPandas()
     return Lexicon(lexicon.weights, curve=_fitted_curve(*(points[c].to_numpy(float) for c in ("total", "density", "toxic"))))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,10 @@ def test_links_between_small_sets_are_never_missed(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(4000)}
 
 
+def test_signs_that_stand_for_a_first_letter():
+    assert toxicity.fold("@bad $plorg, $100 a$$ x@y").split() == "abad bad spiorg piorg 100 a xay".split()
+
+
 def test_large_components_take_in_outsiders(spark, monkeypatch):
     """With blocks for components from two members on, the result is the same."""
     rows = [(i, " ".join([*prose(5, 100).split()[:90 + i % 7], *prose(50 + i, 8).split()])) for i in range(40)]
@@ -280,6 +285,25 @@ def test_wrappers_of_the_article_stay(wrapper, article):
         assert found == html_text.main_text(article) and found.startswith("Title\nSome words")
 
 
+@pytest.mark.parametrize(("part", "text"), [
+    ('<h2 id="related-work">Related</h2>', "Related"), ('<h2 id="social-impact">Impact</h2>', "Impact"), ('<h2 id="menu">Menu</h2>', "Menu"),
+    ('<h1 class="header">Top</h1>', "Top"), ('<section id="related-work"><h2>Related</h2><p>Others.</p></section>', "Related\nOthers."),
+    ('<header><div><h1>Top</h1></div><p>By Jo</p></header>', "Top"), ('<div id="comments">Nice!</div>', ""), ('<div id="share-box">Send</div>', ""),
+    ('<div class="related-posts">More</div>', "")])
+def test_parts_of_an_article_named_like_its_topics_stay(part, text):
+    words = "Some words of the article, and more of them. " * 9
+    page = f"<body><nav><ul><li><a href='/'>Home</a></ul></nav><article><p>{words}</p>{part}<p>End.</p></article></body>"
+    assert html_text.main_text(page).split("\n") == [words.strip(), *text.split("\n") * bool(text), "End."]
+
+
+def test_deep_nesting_takes_linear_time():
+    deep = 100_000
+    start = time.perf_counter()
+    page = "<div>a b" * deep + "</section>" * deep + "</div>" * deep
+    assert html_text.main_text(page).count("a b") > 0
+    assert time.perf_counter() - start < 20
+
+
 @pytest.mark.parametrize("page", [
     "<div><h1>Title</h1><div>{long}</div><p>Short note.</p></div>", "<h1><a href='/'>Title</a></h1><div>{long}</div><p>Short note.</p>",
     "<div><h1>Title</h1><div><div>{long}</div></div><section><p>Short note.</p></section></div>",
