@@ -154,10 +154,10 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _remaining_links(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between candidates that the first comparisons left in different components."""
-    nodes = (sets.join(labels, sets["id"] == labels["node"], "left")
-             .select("set", "id", F.coalesce("root", "id").alias("part"), F.size("shingles").alias("n")))
-    parts = nodes.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total"))
-    nodes = materialize(nodes.join(parts, "part"))
+    nodes = materialize(sets.join(labels, sets["id"] == labels["node"], "left")
+                        .select("set", "id", F.coalesce("root", "id").alias("part"), F.size("shingles").alias("n")))
+    parts = materialize(nodes.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total")))
+    nodes = materialize(join_by_key(nodes, parts, ["part"], "members"))
     placed = crowded.join(nodes.select("id", "part"), "id")
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     near = nodes.join(crowded.join(mixed, "key", "left_semi").select("id").distinct(), "id", "left_semi")
