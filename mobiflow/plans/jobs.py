@@ -15,12 +15,15 @@ from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, StudyConfig
 from mobiflow.operators import flows as fl
 from mobiflow.operators import groups as gr
 from mobiflow.operators import pings as pg
+from mobiflow.operators import places as pl
+from mobiflow.operators import regions as rg
 from mobiflow.operators import release as rl
 from mobiflow.operators import reports as rp
 from mobiflow.operators import trajectories as tr
 from mobiflow.operators import trips as tp
 from mobiflow.operators import zones as zn
 from mobiflow.plans.partitions import gathered, read_or_empty
+from mobiflow.session import fresh_dir
 from mobiflow.sources import tables as tb
 
 
@@ -339,7 +342,6 @@ def release_anonymous_flows(spark, data_dir, k: int = 10, out_dir: str | None =
 
     The flow withheld per hour window is written beside them, to ``withheld``.
     """
-    from mobiflow.session import fresh_dir
     x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "anonymous-flows")
     released, withheld = rl.release_anonymous_flows(x.movers(), zn.hex_zone_table(x.points(), DEFAULT_RESOLUTIONS), k)
     released.write.parquet(f"{out}/released")
@@ -351,7 +353,6 @@ def release_anonymous_flows(spark, data_dir, k: int = 10, out_dir: str | None =
 
 def build_trips(spark, data_dir, least_minutes: int = 20, out_dir: str | None = None):
     """Trips between stays of at least ``least_minutes`` on all days of the calendar, written by day to a new folder."""
-    from mobiflow.session import fresh_dir
     x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "trips")
     days = F.broadcast(x.calendar.select(F.col("study_date").alias("day")).distinct())
     lines = pg.with_event_time(pg.non_header(x.events)).withColumn("day", F.to_date("ts")).join(days, "day")
@@ -360,11 +361,52 @@ def build_trips(spark, data_dir, least_minutes: int = 20, out_dir: str | None =
     return read_or_empty(spark, out, trips.schema).select(tp.TRIP_COLUMNS)
 
 
+# Places and regions -----------------------------------------------------------------------------
+
+def estimate_homes(spark, data_dir, out_dir: str | None = None):
+    """Monthly home antennas from night events, written by month in place of a delivered ``residences`` table."""
+    x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "homes")
+    homes = pl.estimate_homes(x.events, x.id_map, x.scores)
+    gathered(homes, ["month"]).write.partitionBy("month").parquet(f"{out}/residences.parquet")
+    return read_or_empty(spark, f"{out}/residences.parquet", homes.schema).select(homes.columns)
+
+
+def hourly_zone_population(spark, data_dir, out_dir: str | None = None):
+    """Devices of each group in each zone by study weekday and hour, written by day to a new folder."""
+    x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "zone-population")
+    zones = zn.hex_zone_table(x.points(), DEFAULT_RESOLUTIONS)
+    found = pl.hourly_zone_population(x.trajectories(), x.groups(), zones, DEFAULT_BOUNDS)
+    gathered(found, ["day"]).write.partitionBy("day").parquet(out)
+    return read_or_empty(spark, out, found.schema).select(found.columns)
+
+
+def group_exposure_by_hour(spark, data_dir):
+    """How much groups share zones in each hour of the study weekdays."""
+    return pl.group_exposure(hourly_zone_population(spark, data_dir))
+
+
+def commuter_flows(spark, data_dir, res: int = 7):
+    """Commuters between home and workplace zones by group and month."""
+    x = Inputs(spark, data_dir)
+    return pl.commuter_flows(x.trajectories(), x.groups(), x.residences, x.scores, res, DEFAULT_BOUNDS)
+
+
+def functional_regions(spark, data_dir, res: int = 7):
+    """The centre that each zone depends on in each hour window."""
+    x = Inputs(spark, data_dir)
+    return rg.functional_regions(zn.hex_grid_zone_flows(x.study_flows(), [res], x.points()))
+
+
+def fit_gravity_models(spark, data_dir, res: int = 7):
+    """How zone flows of each group and hour window depend on zone sizes and distance."""
+    x = Inputs(spark, data_dir)
+    return rg.fit_gravity_models(zn.hex_grid_zone_flows(x.study_flows(), [res], x.points()))
+
+
 # Files, restartable study and incremental maintenance -------------------------------------------
 
 def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
     """Write weekday trajectories in the wide CSV layout; returns the rows as written (read back)."""
-    from mobiflow.session import fresh_dir
     from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "trajectories-wide")
     files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
@@ -376,7 +418,6 @@ def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
 
 def trajectory_round_trip(spark, data_dir, out_dir: str | None = None):
     """Write trajectories to CSV files and read them back into the slots form."""
-    from mobiflow.session import fresh_dir
     from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "trajectories-round-trip")
     files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
@@ -385,7 +426,6 @@ def trajectory_round_trip(spark, data_dir, out_dir: str | None = None):
 
 def export_zone_flow_files(spark, data_dir, out_dir: str | None = None):
     """Write zone flows as sorted CSV file sets per resolution and window; returns them with positions."""
-    from mobiflow.session import fresh_dir
     from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "zone-flow-files")
     files.export_zone_flow_files(build_zone_flows(spark, data_dir), out)
@@ -395,7 +435,6 @@ def export_zone_flow_files(spark, data_dir, out_dir: str | None = None):
 def mobility_study(spark, data_dir, out_dir: str | None = None):
     """Whole study from raw events to zone flows, every stage written under ``out_dir``."""
     from mobiflow.plans.study import run_study
-    from mobiflow.session import fresh_dir
     x = Inputs(spark, data_dir)
     out = out_dir or fresh_dir(spark, "mobility-study")
     return run_study(spark, x.events, x.id_map, x.residences, x.scores, x.calendar, out)
@@ -426,7 +465,6 @@ def pending_partitions(spark, data_dir, out_dir: str | None = None):
 # Streaming ----------------------------------------------------------------------------------------
 
 def _stream_setup(spark, data_dir, name):
-    from mobiflow.session import fresh_dir
     from mobiflow.streaming.jobs import event_stream
     return Inputs(spark, data_dir), event_stream(spark, data_dir, "xdr_events.parquet"), fresh_dir(spark, name)
 
