@@ -168,11 +168,6 @@ def h3_zone_flows(flows: DataFrame, resolutions=DEFAULT_RESOLUTIONS, points: Dat
     return zone_flows(flows, h3cells.h3_zone_table(points, resolutions))
 
 
-def h3_point_zones(scores: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, resolutions=DEFAULT_RESOLUTIONS) -> DataFrame:
-    """H3 cell and centre of every in-bounds antenna position at each resolution."""
-    return h3cells.h3_zone_table(antenna_points(scores, bounds), resolutions)
-
-
 def lookup_zone_flows(flows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Zone flows for a user's point-to-zone table (lat, lon, zone, centre_lat, centre_lon[, res])."""
     table = lookup if "res" in lookup.columns else lookup.withColumn("res", F.lit(0))

@@ -317,10 +317,6 @@ def quintile_zone_flows(spark, data_dir):
     return build_zone_flows(spark, data_dir, group_col="quintile")
 
 
-def h3_point_zones(spark, data_dir):
-    return zn.h3_point_zones(tb.antenna_scores(spark, data_dir), DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS)
-
-
 def sorted_zone_flows(spark, data_dir):
     return zn.sorted_zone_flows(build_zone_flows(spark, data_dir))
 
