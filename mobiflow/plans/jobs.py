@@ -4,6 +4,9 @@ Every function takes ``(spark, data_dir)``: it reads the Parquet tables
 ``xdr_events``, ``device_ids``, ``residences``, ``antenna_scores`` and
 ``study_calendar`` from ``data_dir`` with their declared schemas and returns
 the job's result as a DataFrame.  Nothing is collected to the driver.
+
+Jobs that write a table take ``out_dir``, by default a new folder below the
+cluster's shared folder, and return the table as read back from it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from mobiflow.config import DEFAULT_BOUNDS, DEFAULT_RESOLUTIONS, StudyConfig
 from mobiflow.operators import flows as fl
 from mobiflow.operators import groups as gr
+from mobiflow.operators import intervals as iv
 from mobiflow.operators import pings as pg
 from mobiflow.operators import places as pl
 from mobiflow.operators import regions as rg
@@ -23,10 +27,18 @@ from mobiflow.operators import trajectories as tr
 from mobiflow.operators import trips as tp
 from mobiflow.operators import zones as zn
 from mobiflow.plans.partitions import gathered, read_or_empty
-from mobiflow.session import fresh_dir
+from mobiflow.schemas import WINDOW_KEYS
+from mobiflow.session import fresh_dir, materialize
+from mobiflow.sources import files
 from mobiflow.sources import tables as tb
 
 
+def written(df: DataFrame, path: str, by: list[str], arranged=gathered) -> DataFrame:
+    """Write ``df`` to a new table partitioned by the columns ``by``, and read it back."""
+    arranged(df, by).write.partitionBy(*by).parquet(path)
+    return read_or_empty(df.sparkSession, path, df.schema).select(df.columns)
+
+
 class Inputs:
     """The study's input tables read from one folder."""
 
@@ -59,6 +71,9 @@ class Inputs:
     def movers(self, day_type: str = "week") -> DataFrame:
         return fl.window_endpoints_all(self.trajectories(day_type), self.groups(), "quartile", DEFAULT_BOUNDS)
 
+    def h3_flows(self, group_col: str = "quartile") -> DataFrame:
+        return zn.h3_zone_flows(self.study_flows(group_col=group_col), DEFAULT_RESOLUTIONS, self.points())
+
     def points(self) -> DataFrame:
         """In-bounds event positions: every flow end point is one of them."""
         return zn.event_points(self.events, DEFAULT_BOUNDS)
@@ -66,16 +81,30 @@ class Inputs:
 
 # Ingest and validation -------------------------------------------------------------------------
 
-def build_pings(spark, data_dir, day_type: str = "week"):
-    return Inputs(spark, data_dir).pings(day_type)
+def _quarantined(events: DataFrame, out: str) -> DataFrame:
+    """Write lines without a valid time to ``quarantine`` below ``out``, and their number by reason to ``quarantine_counts``."""
+    bad = written(pg.quarantine_bad_events(events), f"{out}/quarantine", ["reason"])
+    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out}/quarantine_counts")
+    return bad
+
 
+def build_pings(spark, data_dir, day_type: str = "week", out_dir: str | None = None):
+    """Pings of the study days, written by day to ``pings``, with the quarantine of these days beside them."""
+    x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "pings")
+    _quarantined(pg.select_study_days(x.events, x.calendar, day_type), out)
+    return written(x.pings(day_type), f"{out}/pings", ["day"])
 
-def parse_raw_events(spark, data_dir):
-    return pg.parse_raw_events(tb.xdr_events(spark, data_dir))
 
+def parse_raw_events(spark, data_dir, out_dir: str | None = None):
+    """Typed events of all days; lines without a valid time are written to a quarantine."""
+    events = tb.xdr_events(spark, data_dir)
+    _quarantined(events, out_dir or fresh_dir(spark, "parsed-events"))
+    return pg.parse_raw_events(events)
 
-def quarantine_bad_events(spark, data_dir):
-    return pg.quarantine_bad_events(tb.xdr_events(spark, data_dir))
+
+def quarantine_bad_events(spark, data_dir, out_dir: str | None = None):
+    """Lines of all days without a valid time, written with the reason and counted."""
+    return _quarantined(tb.xdr_events(spark, data_dir), out_dir or fresh_dir(spark, "bad-events"))
 
 
 def with_event_time(spark, data_dir):
@@ -143,8 +172,9 @@ def schema_validation_report(spark, data_dir):
 
 # Groups -----------------------------------------------------------------------------------------
 
-def build_device_groups(spark, data_dir):
-    return Inputs(spark, data_dir).groups()
+def build_device_groups(spark, data_dir, out_dir: str | None = None):
+    """Quartile and quintile of every device, written by month."""
+    return written(Inputs(spark, data_dir).groups(), out_dir or fresh_dir(spark, "device-groups"), ["month"])
 
 
 def attach_home_score(spark, data_dir):
@@ -173,8 +203,9 @@ def group_churn(spark, data_dir):
 
 # Trajectories -----------------------------------------------------------------------------------
 
-def build_trajectories(spark, data_dir):
-    return Inputs(spark, data_dir).trajectories()
+def build_trajectories(spark, data_dir, out_dir: str | None = None):
+    """Hourly positions of every device and weekday, written by day."""
+    return written(Inputs(spark, data_dir).trajectories(), out_dir or fresh_dir(spark, "trajectories"), ["day"])
 
 
 def last_ping_per_hour(spark, data_dir):
@@ -229,16 +260,18 @@ def window_endpoints_all(spark, data_dir):
     return Inputs(spark, data_dir).movers()
 
 
-def study_od_flows(spark, data_dir):
-    return Inputs(spark, data_dir).study_flows()
+def study_od_flows(spark, data_dir, out_dir: str | None = None):
+    """Flows of every hour window over all weekdays, written by window."""
+    return written(Inputs(spark, data_dir).study_flows(), out_dir or fresh_dir(spark, "study-flows"), WINDOW_KEYS)
 
 
 def weekend_od_flows(spark, data_dir):
     return Inputs(spark, data_dir).study_flows(day_type="weekend")
 
 
-def daily_od_flows(spark, data_dir):
-    return Inputs(spark, data_dir).daily_flows()
+def daily_od_flows(spark, data_dir, out_dir: str | None = None):
+    """Flows of every hour window and weekday, written by day."""
+    return written(Inputs(spark, data_dir).daily_flows(), out_dir or fresh_dir(spark, "daily-flows"), ["day"])
 
 
 def monthly_od_flows(spark, data_dir):
@@ -308,29 +341,31 @@ def weekday_weekend_comparison(spark, data_dir, res: int = 7):
                                          n_week, n_weekend, res, x.points())
 
 
-def build_zone_flows(spark, data_dir, group_col: str = "quartile"):
-    x = Inputs(spark, data_dir)
-    return zn.h3_zone_flows(x.study_flows(group_col=group_col), DEFAULT_RESOLUTIONS, x.points())
+def build_zone_flows(spark, data_dir, group_col: str = "quartile", out_dir: str | None = None):
+    """Flows between zones, written by resolution and hour window in the order of distance."""
+    flows = materialize(Inputs(spark, data_dir).h3_flows(group_col))
+    return written(flows, out_dir or fresh_dir(spark, "zone-flows"), ["res", *WINDOW_KEYS],
+                   lambda df, _: files.in_distance_order(df))
 
 
 def quintile_zone_flows(spark, data_dir):
-    return build_zone_flows(spark, data_dir, group_col="quintile")
+    return Inputs(spark, data_dir).h3_flows("quintile")
 
 
 def sorted_zone_flows(spark, data_dir):
-    return zn.sorted_zone_flows(build_zone_flows(spark, data_dir))
+    return zn.sorted_zone_flows(Inputs(spark, data_dir).h3_flows())
 
 
 def zone_flow_totals(spark, data_dir):
-    return zn.zone_flow_totals(build_zone_flows(spark, data_dir))
+    return zn.zone_flow_totals(Inputs(spark, data_dir).h3_flows())
 
 
 def zone_group_totals(spark, data_dir):
-    return zn.zone_group_totals(build_zone_flows(spark, data_dir))
+    return zn.zone_group_totals(Inputs(spark, data_dir).h3_flows())
 
 
 def zone_flow_shares(spark, data_dir):
-    return zn.zone_flow_shares(build_zone_flows(spark, data_dir))
+    return zn.zone_flow_shares(Inputs(spark, data_dir).h3_flows())
 
 
 def release_anonymous_flows(spark, data_dir, k: int = 10, out_dir: str | None = None):
@@ -345,6 +380,12 @@ def release_anonymous_flows(spark, data_dir, k: int = 10, out_dir: str | None =
     return spark.read.parquet(f"{out}/released")
 
 
+def od_flow_bootstrap_intervals(spark, data_dir, res: int = 7, replicates: int = 200, seed: int = 1):
+    """Each group's share of the flow between two zones per hour window, with a 95 % interval from resampled devices."""
+    x = Inputs(spark, data_dir)
+    return iv.flow_share_intervals(x.movers(), zn.hex_zone_table(x.points(), [res]), replicates, seed)
+
+
 # Trips ------------------------------------------------------------------------------------------
 
 def build_trips(spark, data_dir, least_minutes: int = 20, out_dir: str | None = None):
@@ -353,8 +394,7 @@ def build_trips(spark, data_dir, least_minutes: int = 20, out_dir: str | None =
     days = F.broadcast(x.calendar.select(F.col("study_date").alias("day")).distinct())
     lines = pg.with_event_time(pg.non_header(x.events)).withColumn("day", F.to_date("ts")).join(days, "day")
     trips = tp.build_trips(pg.remap_device_ids(lines, x.id_map), least_minutes)
-    gathered(trips, ["day"]).write.partitionBy("day").parquet(out)
-    return read_or_empty(spark, out, trips.schema).select(tp.TRIP_COLUMNS)
+    return written(trips.select(tp.TRIP_COLUMNS), out, ["day"])
 
 
 # Places and regions -----------------------------------------------------------------------------
@@ -363,8 +403,7 @@ def estimate_homes(spark, data_dir, out_dir: str | None = None):
     """Monthly home antennas from night events, written by month in place of a delivered ``residences`` table."""
     x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "homes")
     homes = pl.estimate_homes(x.events, x.id_map, x.scores)
-    gathered(homes, ["month"]).write.partitionBy("month").parquet(f"{out}/residences.parquet")
-    return read_or_empty(spark, f"{out}/residences.parquet", homes.schema).select(homes.columns)
+    return written(homes, f"{out}/residences.parquet", ["month"])
 
 
 def hourly_zone_population(spark, data_dir, out_dir: str | None = None):
@@ -372,8 +411,7 @@ def hourly_zone_population(spark, data_dir, out_dir: str | None = None):
     x, out = Inputs(spark, data_dir), out_dir or fresh_dir(spark, "zone-population")
     zones = zn.hex_zone_table(x.points(), DEFAULT_RESOLUTIONS)
     found = pl.hourly_zone_population(x.trajectories(), x.groups(), zones, DEFAULT_BOUNDS)
-    gathered(found, ["day"]).write.partitionBy("day").parquet(out)
-    return read_or_empty(spark, out, found.schema).select(found.columns)
+    return written(found, out, ["day"])
 
 
 def group_exposure_by_hour(spark, data_dir):
@@ -403,7 +441,6 @@ def fit_gravity_models(spark, data_dir, res: int = 7):
 
 def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
     """Write weekday trajectories in the wide CSV layout; returns the rows as written (read back)."""
-    from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "trajectories-wide")
     files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
     wide = spark.read.schema(files.WIDE_SCHEMA).option("header", "true").csv(out)
@@ -414,7 +451,6 @@ def export_trajectories_wide(spark, data_dir, out_dir: str | None = None):
 
 def trajectory_round_trip(spark, data_dir, out_dir: str | None = None):
     """Write trajectories to CSV files and read them back into the slots form."""
-    from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "trajectories-round-trip")
     files.export_trajectories_wide(Inputs(spark, data_dir).trajectories(), out)
     return files.read_trajectories_wide(spark, out)
@@ -422,9 +458,8 @@ def trajectory_round_trip(spark, data_dir, out_dir: str | None = None):
 
 def export_zone_flow_files(spark, data_dir, out_dir: str | None = None):
     """Write zone flows as sorted CSV file sets per resolution and window; returns them with positions."""
-    from mobiflow.sources import files
     out = out_dir or fresh_dir(spark, "zone-flow-files")
-    files.export_zone_flow_files(build_zone_flows(spark, data_dir), out)
+    files.export_zone_flow_files(Inputs(spark, data_dir).h3_flows(), out)
     return files.read_zone_flow_files(spark, out)
 
 
