@@ -3,14 +3,17 @@
 A benchmark item is cut into windows of ten consecutive words; a shorter item
 is one window.  The hashes of all windows go to every task, documents are
 scanned window by window, and the words behind each hit are compared.
-Benchmarks of more than ``BLOCK`` windows are broadcast in several blocks, and
-each document passes all of them within its task.
+
+Benchmarks of more than ``MOST_SENT`` windows do not fit every task.  Of these, only
+a bit map of hashes with a fixed size is broadcast.  Windows of documents that
+it lets through are joined to the benchmark's windows by shuffle, and compared
+with the text in the same way.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,12 +21,15 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mobiflow.llm.columns import unused_name, with_text_columns
 from mobiflow.llm.words import LETTERS_FOLDED, Words, chunks, utf8, words_of
+from mobiflow.session import stored
 
 WINDOW = 10
-BLOCK = 1_000_000  # windows broadcast together: about 150 MB of hashes, ids and words in a task
+MOST_SENT = 1_000_000  # windows that are broadcast with their words: about 150 MB in a task
+FOUND = "n_words long, places array<long>, items array<long>"
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # words of lower-case UTF-8 text
 
@@ -52,8 +58,23 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["hash", "size", "words", "item_id"])
 
 
+def _report(words: Words, hits: list[tuple[int, int]], items: list[set[int]]) -> list[pa.Array]:
+    """The fields of ``FOUND`` for every row; ``hits`` are first words and sizes of windows."""
+    edges = np.zeros(len(words.hashes) + 1, np.int64)
+    for first, size in hits:
+        edges[first] += 1
+        edges[first + size] -= 1
+    covered = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+    row = words.row[covered]
+    place = covered - (np.cumsum(words.counts) - words.counts)[row]
+    ends = np.searchsorted(row, np.arange(len(words.counts) + 1)).astype(np.int32)
+    item_ends = np.cumsum([0, *map(len, items)]).astype(np.int32)
+    return [pa.array(words.counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(place, pa.int64())),
+            pa.ListArray.from_arrays(pa.array(item_ends), pa.array([i for found in items for i in found], pa.int64()))]
+
+
 class _Scan:
-    """Finds the windows of one broadcast block in texts."""
+    """Finds the broadcast windows in texts."""
 
     def __init__(self, table: Broadcast) -> None:
         self.table = table
@@ -61,7 +82,7 @@ class _Scan:
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
         data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
         words = words_of(data, bounds, LETTERS_FOLDED)
-        hit = np.zeros(len(words.hashes) + 1, np.int64)
+        hits: list[tuple[int, int]] = []
         items: list[set[int]] = [set() for _ in words.counts]
         for size, (keys, texts, owners) in self.table.value.items():
             hashes, at = words.windows(size)
@@ -69,19 +90,12 @@ class _Scan:
             for i in np.flatnonzero(keys[place] == hashes):
                 k, first = place[i], at[i]
                 if texts[k] == _text(data, words, first, size):
-                    hit[first] += 1
-                    hit[first + size] -= 1
+                    hits.append((first, size))
                     items[words.row[first]].update(owners[k])
-        covered = np.flatnonzero(np.cumsum(hit[:-1]) > 0)
-        row = words.row[covered]
-        place = covered - (np.cumsum(words.counts) - words.counts)[row]
-        ends = np.searchsorted(row, np.arange(len(words.counts) + 1)).astype(np.int32)
-        item_ends = np.cumsum([0, *map(len, items)]).astype(np.int32)
-        return [pa.array(words.counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(place, pa.int64())),
-                pa.ListArray.from_arrays(pa.array(item_ends), pa.array([i for found in items for i in found], pa.int64()))]
+        return _report(words, hits, items)
 
 
-def _block(rows: pd.DataFrame) -> dict[int, tuple[np.ndarray, list[bytes], list[tuple[int, ...]]]]:
+def _by_size(rows: pd.DataFrame) -> dict[int, tuple[np.ndarray, list[bytes], list[tuple[int, ...]]]]:
     """For each window size: sorted hashes, and the words and items of each."""
     out = {}
     for size, same in rows.groupby("size"):
@@ -92,6 +106,69 @@ def _block(rows: pd.DataFrame) -> dict[int, tuple[np.ndarray, list[bytes], list[
     return out
 
 
+def _bit_map(windows: DataFrame) -> np.ndarray:
+    """2**27 bits (16 MB), of which the first 27 bits of each window's hash set one."""
+    word, bit = F.shiftrightunsigned("hash", 43), F.shiftrightunsigned("hash", 37).bitwiseAND(63).cast("int")
+    rows = windows.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    found, out = rows.toPandas(), np.zeros(1 << 21, np.uint64)
+    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _candidates(bits: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Windows of texts whose hashes the bit map has: digest of the text, first word, size and hash."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            for lo, hi in chunks(offsets):
+                words = words_of(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], LETTERS_FOLDED)
+                before = np.cumsum(words.counts) - words.counts
+                for size in range(1, WINDOW + 1):
+                    hashes, at = words.windows(size)
+                    use = (bits.value[hashes >> np.uint64(43)] >> (hashes >> np.uint64(37) & np.uint64(63)) & np.uint64(1)) > 0
+                    row = words.row[at[use]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("digest").take(pa.array(lo + row)), pa.array(at[use] - before[row], pa.int64()),
+                         pa.array(np.full(len(row), size), pa.int32()), pa.array(hashes[use].view(np.int64))],
+                        ["digest", "place", "size", "hash"])
+    return find
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last two columns, digest and candidate windows, by what the text confirms."""
+    for batch in batches:
+        data, offsets = utf8(batch.column("text"))
+        for lo, hi in chunks(offsets):
+            part, rows = data[offsets[lo]:offsets[hi]], batch.slice(lo, hi - lo)
+            words = words_of(part, offsets[lo:hi + 1] - offsets[lo], LETTERS_FOLDED)
+            before = np.cumsum(words.counts) - words.counts
+            hits, items = [], [set() for _ in words.counts]
+            for row, windows in enumerate(rows.columns[-1].to_pylist()):
+                for w in windows or ():
+                    first = before[row] + w["place"]
+                    if w["words"] == _text(part, words, first, w["size"]):
+                        hits.append((first, w["size"]))
+                        items[row].update(w["owners"])
+            found = pa.StructArray.from_arrays(_report(words, hits, items), ["n_words", "places", "items"])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-2], found], [*rows.schema.names[:-2], "found"])
+
+
+def _with_joined_hits(documents: DataFrame, windows: DataFrame, name: str) -> DataFrame:
+    """Hits of a large benchmark.  Equal texts are looked up once, by their digest."""
+    digest, listed = unused_name(documents, "digest"), unused_name(documents, "windows")
+    documents = documents.withColumn(digest, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    bits = documents.sparkSession.sparkContext.broadcast(_bit_map(windows))
+    places = documents.select("text", F.col(digest).alias("digest")).mapInArrow(
+        _candidates(bits), "digest binary, place long, size int, hash long").distinct()
+    owned = windows.groupBy("hash", "size", "words").agg(F.collect_set("item_id").alias("owners"))
+    hits = (places.join(owned, ["hash", "size"]).groupBy(F.col("digest").alias(digest))
+            .agg(F.collect_list(F.struct("place", "size", "words", "owners")).alias(listed)))
+    kept = [f for f in documents.schema.fields if f.name != digest]
+    names = [f.name for f in kept]
+    joined = documents.join(hits, digest, "left").select(*names, digest, listed)
+    return joined.mapInArrow(_compared, StructType([*kept]).add("found", StructType.fromDDL(FOUND))).toDF(*names, name)
+
+
 def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
     """``documents`` plus a struct ``name``: ``n_words``, positions of hit words (``places``) and ``items`` found.
 
@@ -99,16 +176,10 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, name: str) -
     without an id makes hits but is not listed.
     """
     windows = benchmark.select("item_id", "text").mapInArrow(_item_windows, "hash long, size int, words binary, item_id long")
-    blocks = max(1, -(-windows.count() // BLOCK))
-    context, out, names = documents.sparkSession.sparkContext, documents, []
-    for block in range(blocks):
-        rows = windows.where(F.pmod("hash", F.lit(blocks)) == block).toPandas()
-        names.append(unused_name(out, f"{name}_{block}"))
-        out = with_text_columns(out, names[-1], "n_words long, places array<long>, items array<long>",
-                                _Scan(context.broadcast(_block(rows))))
-    together = lambda field: F.array_distinct(F.concat(*[F.col(f"{n}.{field}") for n in names]))
-    return out.withColumn(name, F.struct(F.col(f"{names[0]}.n_words").alias("n_words"), together("places").alias("places"),
-                                         together("items").alias("items"))).drop(*names)
+    if windows.count() > MOST_SENT:
+        return _with_joined_hits(documents, stored(windows, "benchmark-windows"), name)
+    sent = documents.sparkSession.sparkContext.broadcast(_by_size(windows.toPandas()))
+    return with_text_columns(documents, name, FOUND, _Scan(sent))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def test_benchmark_windows(spark, documents, texts, monkeypatch):
     table = spark.createDataFrame(benchmark, "item_id long, text string")
     want = sorted([(i, *scan(t)) for i, t in [*enumerate(texts), (4, texts[4]), (None, "no id")]], key=repr)
     assert rows_of(decontamination.find_contamination(documents, table)) == want
-    monkeypatch.setattr(decontamination, "BLOCK", 7)
+    monkeypatch.setattr(decontamination, "MOST_SENT", 7)  # as for a benchmark too large to broadcast
     assert rows_of(decontamination.find_contamination(documents, table)) == want
     assert decontamination.clean_documents(documents, table).columns == documents.columns
 
@@ -193,6 +193,21 @@ def test_notices_with_changed_words(spark):
     assert row["labels"] == "mit" and row["base_labels"] == "" and 0.7 <= row["score"] < 1
 
 
+def test_own_license_templates(spark):
+    """A whole made-up license with some changed words, and a phrase that allows none."""
+    license_text = prose(50, 400)
+    copy = license_text.split()
+    copy[100:103] = ["other"]
+    copy.insert(300, "more")
+    templates = spark.createDataFrame([(license_text, "house", False), ("free beer license", "beer", True), ("beer", "one", True)],
+                                      "text string, label string, phrase boolean")
+    texts = spark.createDataFrame([(1, f"Intro words. {' '.join(copy)} end"), (2, "Free BEER license"), (3, "free beer, no license"),
+                                   (4, "all rights reserved"), (5, prose(51, 400))], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_report(texts, templates).collect()} == {1: "house", 2: "beer", 3: "", 4: "", 5: ""}
+    spans = licenses.scan_licenses(texts, templates).where("doc_id = 1").first().spans
+    assert [(s.first_word, s.last_word) for s in spans] == [(2, 400)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 @pytest.mark.parametrize("common", [1_000_000, 20])
 def test_token_counts(documents, texts, monkeypatch, common):
