@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobiflow.operators import flows as fl
+from mobiflow.operators import zones as zn
 
 A, B, OUTSIDE = (-33.5, -70.6), (-33.4, -70.7), (0.0, 0.0)
 
@@ -55,3 +56,11 @@ def test_blocks_hold_every_window(spark):
     assert {tuple(r[:6]): r.flow_count for r in fl.study_od_flows(traj, groups).collect()} == {k: len(v) for k, v in days.items()}
     rolled = fl.rollup_flows(fl.daily_od_flows(traj, groups)).groupBy("level").agg(F.sum("flow_count").alias("n")).collect()
     assert {r.level: r.n for r in rolled} == dict.fromkeys(("month", "study"), sum(map(len, days.values())))
+
+
+def test_zone_flows_of_blocks_equal_those_of_windows(spark):
+    traj, groups = inputs(spark)
+    one = zn.hex_grid_zone_flows(fl.movement_blocks(traj, groups), [5, 7], spark.createDataFrame([A, B], "lat double, lon double"))
+    other = zn.hex_grid_zone_flows(fl.study_od_flows(traj, groups), [5, 7])
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
+    assert shuffles_of_windows(one.drop("norm_total", "norm_group")) == 0
