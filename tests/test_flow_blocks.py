@@ -64,3 +64,10 @@ def test_zone_flows_of_blocks_equal_those_of_windows(spark):
     other = zn.hex_grid_zone_flows(fl.study_od_flows(traj, groups), [5, 7])
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
     assert shuffles_of_windows(one.drop("norm_total", "norm_group")) == 0
+
+
+def test_totals_of_daily_blocks_equal_those_of_daily_flows(spark):
+    traj, groups = inputs(spark)
+    blocks, daily = fl.daily_blocks(traj, groups), fl.daily_od_flows(traj, groups)
+    for total in (fl.monthly_from_daily, fl.study_from_daily):
+        assert sorted(map(tuple, total(blocks).collect())) == sorted(map(tuple, total(daily).collect()))

@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import datetime
 
 from mobiflow.operators import trips
+from mobiflow.operators.flows import each_window
 from mobiflow.operators.release import release_anonymous_flows
 
 A, B, C = (-33.4, -70.6), (-33.5, -70.5), (-33.45, -70.55)
@@ -50,3 +51,15 @@ def test_release_tops_up_from_fine_to_coarse_zones(spark):
         released, withheld = release_anonymous_flows(table, zone_table, k)
         assert sorted(map(tuple, released.collect())) == sorted(want)
         assert sum(r.withheld for r in withheld.collect()) == len(left)
+
+
+def test_movements_in_many_windows_are_released_as_single_windows_are(spark):
+    """Blocks of hour windows of which some are released at a finer resolution than others."""
+    blocks = [(n % 7, n % 2, a := n % 5, a + n % 3, b := 8 + n % 4, b + n % 6, float(n % 4), 0.0, float(n % 3 + 4), 0.0) for n in range(60)]
+    table = spark.createDataFrame(blocks, "device_id long, grp int, first_start int, last_start int, first_end int, last_end int, "
+                                          "lat_o double, lon_o double, lat_d double, lon_d double")
+    zones = spark.createDataFrame([(float(p), 0.0, res, f"{res}-{p // size}") for p in range(8) for res, size in ((9, 1), (8, 4))],
+                                  "lat double, lon double, res int, zone string")
+    one, other = [release_anonymous_flows(movers, zones, 3) for movers in (table, each_window(table))]
+    for by_block, by_window in zip(one, other, strict=True):
+        assert sorted(map(tuple, by_block.collect())) == sorted(map(tuple, by_window.collect())) != []
