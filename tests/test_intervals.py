@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from mobiflow.operators import intervals
+from mobiflow.operators.flows import each_window
 
 COLUMNS = ("start_hour int, end_hour int, day string, device_id long, grp int, lat_o double, lon_o double, "
            "lat_d double, lon_d double")
@@ -64,3 +65,13 @@ def test_batch_borders_change_nothing(movers):
     whole = pd.concat(run(iter([rows])), ignore_index=True)
     parts = pd.concat(run(rows.iloc[i:i + 7] for i in range(0, len(rows), 7)), ignore_index=True)
     pd.testing.assert_frame_equal(whole, parts)
+
+
+def test_blocks_of_windows_equal_single_windows(spark):
+    """A device is drawn once for all end hours of a movement, whose intervals are those of its single windows."""
+    made_up = [(s, s + s % 3, e, e + e % 4, "x", v, 1 + v % 3, 1.0 + v % 2, 0.0, 3.0, 0.0) for v in range(40) for s, e in ((v % 5, 9), (v % 4, 9 + v % 7))]
+    blocks = spark.createDataFrame(made_up, "first_start int, last_start int, first_end int, last_end int, " + COLUMNS.split(", ", 2)[2])
+    table = spark.createDataFrame([(float(i), 0.0, 7, f"z{i}", 0.0, 0.0) for i in (1, 2, 3)],
+                                  "lat double, lon double, res int, zone string, centre_lat double, centre_lon double")
+    found, single = (intervals.flow_share_intervals(x, table, replicates=50) for x in (blocks, each_window(blocks)))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, single.collect()))
