@@ -71,3 +71,11 @@ def test_totals_of_daily_blocks_equal_those_of_daily_flows(spark):
     blocks, daily = fl.daily_blocks(traj, groups), fl.daily_od_flows(traj, groups)
     for total in (fl.monthly_from_daily, fl.study_from_daily):
         assert sorted(map(tuple, total(blocks).collect())) == sorted(map(tuple, total(daily).collect()))
+
+
+def test_daily_windows_are_shuffled_once_for_a_table_by_window(spark):
+    traj, groups = inputs(spark)
+    rows = fl.daily_od_flows(traj, groups)
+    total = fl.study_from_daily(spark.createDataFrame(rows.collect(), rows.schema), in_folders=True)
+    assert sorted(map(tuple, total.collect())) == sorted(map(tuple, fl.study_od_flows(traj, groups).collect()))
+    assert total._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
