@@ -79,3 +79,23 @@ def test_daily_windows_are_shuffled_once_for_a_table_by_window(spark):
     total = fl.study_from_daily(spark.createDataFrame(rows.collect(), rows.schema), in_folders=True)
     assert sorted(map(tuple, total.collect())) == sorted(map(tuple, fl.study_od_flows(traj, groups).collect()))
     assert total._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+
+
+def test_tables_by_window_are_placed_before_start_hours_are_listed(spark):
+    traj, groups = inputs(spark)
+    points = zn.hex_zone_table(spark.createDataFrame([A, B], "lat double, lon double"), [5, 7])
+    zones = zn.zone_flows(fl.movement_blocks(traj, groups), points, in_folders=True)
+    for placed, plain in ((zones, zn.zone_flows(fl.movement_blocks(traj, groups), points)),):
+        above = placed._jdf.queryExecution().executedPlan().toString().split("Generate explode(sequence(first_start")[0]
+        assert "Exchange hashpartitioning" not in above
+        assert "Exchange rangepartitioning" not in above
+        assert sorted(map(tuple, placed.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_summed_windows_keep_flows_without_a_group(spark):
+    blocks = spark.createDataFrame([(0, 5, 5, 9, "a", 2), (3, 9, 9, 23, "a", 1), (4, 4, 7, 7, "b", 0)],
+                                   "first_start int, last_start int, first_end int, last_end int, pair string, flow_count long")
+    each = fl.each_window(blocks).groupBy("pair", "start_hour", "end_hour").agg(F.sum("flow_count").alias("flow_count"))
+    for pieces in (blocks, fl.each_band(blocks).drop("band")):
+        found = fl.summed_windows(fl.each_start(pieces), ["pair"])
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, each.collect()))
