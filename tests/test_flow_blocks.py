@@ -84,8 +84,9 @@ def test_daily_windows_are_shuffled_once_for_a_table_by_window(spark):
 def test_tables_by_window_are_placed_before_start_hours_are_listed(spark):
     traj, groups = inputs(spark)
     points = zn.hex_zone_table(spark.createDataFrame([A, B], "lat double, lon double"), [5, 7])
+    study = fl.study_od_flows(traj, groups, in_folders=True)
     zones = zn.zone_flows(fl.movement_blocks(traj, groups), points, in_folders=True)
-    for placed, plain in ((zones, zn.zone_flows(fl.movement_blocks(traj, groups), points)),):
+    for placed, plain in ((study, fl.study_od_flows(traj, groups)), (zones, zn.zone_flows(fl.movement_blocks(traj, groups), points))):
         above = placed._jdf.queryExecution().executedPlan().toString().split("Generate explode(sequence(first_start")[0]
         assert "Exchange hashpartitioning" not in above
         assert "Exchange rangepartitioning" not in above
