@@ -85,6 +85,12 @@ def test_slots(pings):
         assert got[dev] == want, dev
 
 
+def test_slots_are_filled_in_the_order_of_the_hours(pings):
+    plan = tr.build_trajectories(pings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1  # the hourly entries are sorted once
+    assert "lambdafunction" not in plan  # and no function walks through them hour by hour
+
+
 def test_groups_cut_by_value(groups):
     got = {r["device_id"]: (r["quartile"], r["quintile"]) for r in groups.collect()}
     assert got == {d: (QUARTILE[d], QUINTILE[d]) for d in SCORES}
