@@ -73,6 +73,15 @@ def test_totals_of_daily_blocks_equal_those_of_daily_flows(spark):
         assert sorted(map(tuple, total(blocks).collect())) == sorted(map(tuple, total(daily).collect()))
 
 
+def test_totals_of_days_list_windows_once_the_days_are_added_up(spark):
+    traj, groups = inputs(spark)
+    blocks, daily = fl.daily_od_flows(traj, groups, by_block=True), fl.daily_od_flows(traj, groups)
+    for total in (fl.rollup_flows,):
+        found = total(blocks)
+        assert sorted(map(str, found.collect())) == sorted(map(str, total(daily).collect()))
+        assert shuffles_of_windows(found) == 0
+
+
 def test_daily_windows_are_shuffled_once_for_a_table_by_window(spark):
     traj, groups = inputs(spark)
     rows = fl.daily_od_flows(traj, groups)
