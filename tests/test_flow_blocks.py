@@ -76,7 +76,7 @@ def test_totals_of_daily_blocks_equal_those_of_daily_flows(spark):
 def test_totals_of_days_list_windows_once_the_days_are_added_up(spark):
     traj, groups = inputs(spark)
     blocks, daily = fl.daily_od_flows(traj, groups, by_block=True), fl.daily_od_flows(traj, groups)
-    for total in (fl.rollup_flows,):
+    for total in (fl.monthly_from_daily, fl.rollup_flows):
         found = total(blocks)
         assert sorted(map(str, found.collect())) == sorted(map(str, total(daily).collect()))
         assert shuffles_of_windows(found) == 0
