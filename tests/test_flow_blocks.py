@@ -82,6 +82,12 @@ def test_totals_of_days_list_windows_once_the_days_are_added_up(spark):
         assert shuffles_of_windows(found) == 0
 
 
+def test_distances_of_blocks_equal_those_of_windows(spark):
+    traj, groups = inputs(spark)
+    one, other = [zn.group_distance_profile(fl.study_od_flows(traj, groups, by_block=by_block)).collect() for by_block in (True, False)]
+    assert one and sorted(map(tuple, one)) == sorted(map(tuple, other))
+
+
 def test_daily_windows_are_shuffled_once_for_a_table_by_window(spark):
     traj, groups = inputs(spark)
     rows = fl.daily_od_flows(traj, groups)
